@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm.byte_bpe import decode_ids, encode_texts
 from wardlens.llm.exact_duplicates import exact_duplicates
+from wardlens.llm.mixing import mix_chances
 from wardlens.llm.near_duplicates import near_duplicates
+from wardlens.llm.quality import score_quality
 from wardlens.llm.repeated_spans import remove_repeated_spans
 from wardlens.llm.token_counts import count_tokens
+from wardlens.llm.toxicity import fit_toxicity, score_toxicity
+from wardlens.llm.vector_search import nearest_neighbours
 from wardlens.llm.vocabulary import vocabulary_path
+from wardlens.llm.widespread_lines import remove_widespread_lines
 
 #: Tokens that fit into one training sequence.
 CONTEXT = 1024
@@ -52,3 +57,44 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def identical_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its group of texts that are equal without white space, and the row that stays."""
     return exact_duplicates(documents(spark, folder))
+
+
+def _learnable(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """Labels outside the held-out third of documents."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col(label).alias("label"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept for measuring classifiers, so its labels are never learned from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def _judged(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the quality of its lines as one score."""
+    return _judged(score_quality(documents(spark, folder), _learnable(spark, folder, "quality")), 0.5)
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 50 == 0, nearest=5)
+
+
+def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely it is toxic."""
+    docs = documents(spark, folder)
+    return _judged(score_toxicity(docs, fit_toxicity(docs, _learnable(spark, folder, "toxic"))), 0.7)
+
+
+def mixture_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its topic, tokens and chance in a mixture that lifts small sources, languages and topics."""
+    return mix_chances(documents(spark, folder))
+
+
+def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that many sources share."""
+    return remove_widespread_lines(documents(spark, folder))
