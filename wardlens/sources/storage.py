@@ -9,6 +9,7 @@ private folder of its own.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "wardlens", *parts])
 
 
+def new_output_path(spark: SparkSession, *parts: str) -> str:
+    """A path under the shared folder that no other run uses."""
+    return output_path(spark, *parts, uuid.uuid4().hex)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write into the shared folder."""
     sc = spark.sparkContext
