@@ -95,12 +95,14 @@ def bed_number(bed_name: ColumnLike) -> Column:
     """A bed name read as a whole number.
 
     Spaces around the digits are ignored and a blank name reads as 0; any
-    other text (letters, ``Bay``, NULL) gives NULL.
+    other text (letters, ``Bay``, NULL) gives NULL.  A number beyond the range
+    of a bigint reads as the nearest bigint.
     """
     text = F.trim(col(bed_name))
+    farthest = F.when(text.startswith("-"), F.lit(-(2**63))).otherwise(F.lit(2**63 - 1))
     return (
         F.when(text == "", F.lit(0).cast("long"))
-        .when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.cast("long"))
+        .when(text.rlike(r"^[+-]?[0-9]+$"), F.coalesce(text.try_cast("long"), farthest))
     )
 
 

@@ -23,7 +23,8 @@ from wardlens.plans import analytics as A
 from wardlens.plans import batch as B
 from wardlens.plans import loading as L
 from wardlens.plans import reports as R
-from wardlens.sources.storage import output_path
+from wardlens.sources.sinks import read_table, write_partitioned
+from wardlens.sources.storage import new_output_path
 from wardlens.sources.warehouse import Warehouse, open_warehouse
 
 # Sample report arguments.
@@ -59,15 +60,15 @@ def _qualifying(wh: Warehouse) -> DataFrame:
 
 
 def fact_current(spark: SparkSession, folder: str) -> DataFrame:
-    return L.write_current_fact(_wh(spark, folder), output_path(spark, "fact_current"))
+    return L.write_current_fact(_wh(spark, folder), new_output_path(spark, "fact_current"))
 
 
 def fact_day_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return L.extract_day(_wh(spark, folder), DAY_KEY, output_path(spark, "fact_days"))
+    return L.extract_day(_wh(spark, folder), DAY_KEY, new_output_path(spark, "fact_days"))
 
 
 def fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return L.quarantine_rejects(_wh(spark, folder), output_path(spark, "fact_quarantine"))
+    return L.quarantine_rejects(_wh(spark, folder), new_output_path(spark, "fact_quarantine"))
 
 
 def fact_daily_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +224,7 @@ def hourly_bed_visits_preview(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_staff_visits_units(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return R.hourly_staff_visits_units(
-        wh, AS_OF, UNITS, LEVELS, output_path(spark, "hourly_staff_result"), DRAFT_FACILITY
+        wh, AS_OF, UNITS, LEVELS, new_output_path(spark, "hourly_staff_result"), DRAFT_FACILITY
     )
 
 
@@ -241,25 +242,24 @@ def role_only_visit_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 def visit_detail_date_range(spark: SparkSession, folder: str) -> DataFrame:
     return B.visit_detail_date_range(
-        _wh(spark, folder), RANGE_FIRST, RANGE_LAST, UNIT, LEVELS, FACILITY, output_path(spark, "visit_detail_days")
+        _wh(spark, folder), RANGE_FIRST, RANGE_LAST, UNIT, LEVELS, FACILITY, new_output_path(spark, "visit_detail_days")
     )
 
 
 def hourly_request_batch(spark: SparkSession, folder: str) -> DataFrame:
-    return B.hourly_request_batch(_wh(spark, folder), output_path(spark, "hourly_requests"))
+    return B.hourly_request_batch(_wh(spark, folder), new_output_path(spark, "hourly_requests"))
 
 
 def report_request_dispatch(spark: SparkSession, folder: str) -> DataFrame:
-    return B.report_request_dispatch(_wh(spark, folder), output_path(spark, "dispatched_requests"))
+    return B.report_request_dispatch(_wh(spark, folder), new_output_path(spark, "dispatched_requests"))
 
 
 def daily_unit_hourly_visits(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
-    path = output_path(spark, "daily_unit_hourly_visits")
-    from wardlens.sources.sinks import read_table, write_partitioned
-
-    write_partitioned(B.daily_unit_hourly_visits(wh, FACILITY), path, ["date_key"])
-    stored = read_table(spark, path)
+    path = new_output_path(spark, "daily_unit_hourly_visits")
+    counts = B.daily_unit_hourly_visits(wh, FACILITY)
+    write_partitioned(counts, path, ["date_key"])
+    stored = read_table(spark, path, counts.schema)
     return stored.select(
         F.col("date_key").cast("int").alias("date_key"), "unit", "location_key", "room_bed", "hour_of_day", "num_of_staff"
     )

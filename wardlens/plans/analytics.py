@@ -321,7 +321,11 @@ def _day_range(df: DataFrame, lo: str, hi: str, first_day, last_day):
 
 
 def _valid_days(df: DataFrame, first_day, last_day) -> DataFrame:
-    """Each row once per day (midnight) at which it is valid, within the span."""
+    """Each row once per day (midnight) at which it is valid, within the span.
+
+    As everywhere, a row with a NULL bound is never valid.
+    """
+    df = df.filter(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull())
     days = _day_range(
         df.withColumn("_lo", F.to_date("valid_from")).withColumn("_hi", F.to_date("valid_to")),
         "_lo",

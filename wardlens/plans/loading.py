@@ -23,8 +23,9 @@ def _fact_view(df: DataFrame) -> DataFrame:
 def write_current_fact(wh: Warehouse, path: str) -> DataFrame:
     """Write the current fact (newest version per fact_key), partitioned by
     ``date_key``, and return the written table."""
-    write_partitioned(latest_versions(wh.raw_fact), path, ["date_key"])
-    return _fact_view(read_table(wh.spark, path))
+    current = latest_versions(wh.raw_fact)
+    write_partitioned(current, path, ["date_key"])
+    return _fact_view(read_table(wh.spark, path, current.schema))
 
 
 def extract_day(wh: Warehouse, date_key: int, root: str) -> DataFrame:

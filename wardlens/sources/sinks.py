@@ -40,9 +40,10 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -
 
     Rows are clustered by the partition columns first so each partition is
     written by few tasks instead of every task writing a file per partition.
+    Adaptive execution splits a large partition among several tasks.
     """
     (
-        df.repartition(*[F.col(c) for c in partition_cols])
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
