@@ -6,9 +6,12 @@ in a band of values share a bucket.  Candidates come from buckets, links only
 from comparing whole shingle sets.
 
 Texts with equal sets are one class from the start.  In a bucket, classes are
-compared with a few pivots instead of with each other; buckets that still hold
-several components go on to further pivots, until every class has been
-compared with every pivot that it isn't already connected to.
+compared with pivots instead of with each other.  Small buckets go on until
+every class has met every pivot that it isn't already connected to.  The
+members of a large bucket that still has several components, such as thousands
+of copies that were altered in different places, are dealt anew by much longer
+bands, which only very similar sets share.  So work grows with the number of
+documents, not with the square of a group.
 """
 
 from __future__ import annotations
@@ -26,12 +29,19 @@ from wardlens.llm.textbytes import Block, factors, find_words, hash_windows, has
 from wardlens.sources.storage import cut_lineage
 
 #: Two signature values for each; a band has the four values of two permutations.
-PERMUTATIONS = 32
+PERMUTATIONS = 40
 BANDS = PERMUTATIONS // 2
 
-#: Pivots of a bucket after the first, second, ... pass.
+#: Values of a long band, and how many of them sets at the least similarity are expected to share.
+#: Such sets miss all of them with a chance of e**-16.
+LONG_BAND, EXPECTED_SHARED = 16, 16
+
+#: Pivots that a bucket is compared with in the first pass; later passes take so many times more.
 FIRST_PIVOTS, MORE_PIVOTS = 1, 8
 
+#: Pairs whose ids are broadcast to pick the sets to compare; more are joined by a shuffle.
+MOST_BROADCAST = 500_000
+
 _FACTORS = factors(PERMUTATIONS, 11)[:, None]
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -52,14 +62,15 @@ def shingle_sets(block: Block, size: int) -> Iterator[np.ndarray]:
             yield hashes[:0]
 
 
-def signature_bands(shingles: np.ndarray) -> np.ndarray:
+def signature_bands(shingles: np.ndarray, permutations: np.ndarray = _FACTORS, bands: int = BANDS) -> np.ndarray:
     """One hash for each band of the set's minima and maxima."""
-    least, most = np.full(PERMUTATIONS, ~np.uint64(0)), np.zeros(PERMUTATIONS, np.uint64)
-    for start in range(0, len(shingles), 1 << 14):
-        values = shingles[start : start + (1 << 14)] * _FACTORS
+    least, most = np.full(len(permutations), ~np.uint64(0)), np.zeros(len(permutations), np.uint64)
+    step = (1 << 19) // len(permutations)
+    for start in range(0, len(shingles), step):
+        values = shingles[start : start + step] * permutations
         least, most = np.minimum(least, values.min(axis=1)), np.maximum(most, values.max(axis=1))
-    values = np.stack([least, most], axis=1).reshape(BANDS, -1)
-    return mix((mix(values) * factors(values.shape[1], 19)).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+    values = np.stack([least, most], axis=1).reshape(bands, -1)
+    return mix((mix(values) * factors(values.shape[1], 19)).sum(axis=1, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
 
 
 def _signature_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -87,6 +98,17 @@ def _set_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["class_id", "shingles"])
 
 
+def _long_band_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    count = int(np.ceil(EXPECTED_SHARED / (percent / 100) ** LONG_BAND))
+    permutations = factors(count * LONG_BAND // 2, 12)[:, None]
+    for batch in batches:
+        bands = [signature_bands(np.frombuffer(s.as_buffer(), np.uint64), permutations, count) for s in batch["shingles"]]
+        flat = np.concatenate([np.zeros(0, np.uint64), *bands]).view(np.int64)
+        column = list_array(flat, np.arange(len(batch) + 1) * count, pa.int64())
+        sizes = pa.array([len(s.as_buffer()) // 8 for s in batch["shingles"]], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch["class_id"], sizes, column], ["class_id", "n_shingles", "bands"])
+
+
 def _compare_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs whose whole sets are similar enough."""
     for batch in batches:
@@ -126,35 +148,69 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
 
 def _linked_classes(rows: DataFrame, classes: DataFrame, percent: int, size: int) -> DataFrame:
     """``node`` and ``component`` of the classes that are linked with a smaller one."""
+    members = _shared_buckets(classes)
+    wanted = members.select(F.col("class_id").alias("doc_id")).distinct()
+    texts = rows.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = cut_lineage(texts.mapInArrow(lambda batches: _set_batches(batches, size), "class_id long, shingles binary"))
+    stars, crowded = _compare_buckets(members, sets, None, percent, FIRST_PIVOTS * MORE_PIVOTS)
+    if crowded is not None:
+        schema = "class_id long, n_shingles long, bands array<long>"
+        again = sets.join(crowded, "class_id", "left_semi").mapInArrow(lambda batches: _long_band_batches(batches, percent), schema)
+        stars, _ = _compare_buckets(_shared_buckets(again), sets, stars, percent, None)
+    return stars
+
+
+def _shared_buckets(classes: DataFrame) -> DataFrame:
+    """The classes of each bucket that has several, with the number of their companions in all buckets.
+
+    An original has more companions than its altered copies, so it makes the better pivot.
+    """
     members = classes.select("class_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = members.join(shared, "bucket")
-    # Classes with the most companions come first: an original has more than its altered copies.
+    members = cut_lineage(members.join(shared, "bucket"))
     companions = members.groupBy("class_id").agg(F.sum("members").alias("companions"))
-    members = cut_lineage(members.join(companions, "class_id"))
-    wanted = companions.select(F.col("class_id").alias("doc_id"))
-    sets = cut_lineage(rows.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(lambda b: _set_batches(b, size), "class_id long, shingles binary"))
-    left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
+    return cut_lineage(members.join(companions, "class_id"))
+
+
+def _compare_buckets(
+    members: DataFrame, sets: DataFrame, stars: DataFrame | None, percent: int, most_pivots: int | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Compare the classes of each bucket with its pivots and connect those that are similar.
+
+    Returns the components so far, and the classes of buckets that still have
+    several components after ``most_pivots`` pivots, or None.
+    """
     order = Window.partitionBy("bucket").orderBy(F.desc("companions"), "class_id")
-    links = None
-    placed, done, pivots = members.withColumn("component", F.col("class_id")), 0, FIRST_PIVOTS
+    done, pivots = 0, FIRST_PIVOTS
+    placed = _apart(members, stars) if stars is not None else members.withColumn("component", F.col("class_id"))
     while True:
         chosen = placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots).where(F.col("place") > done)
         chosen = chosen.select("bucket", F.col("class_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("component_b"))
-        pairs = (
+        pairs = cut_lineage(
             placed.join(chosen, "bucket")
             .where("component != component_b")
             .where(100 * F.least("n_shingles", "n_b") >= percent * F.greatest("n_shingles", "n_b"))
             .select(F.least("class_id", "b").alias("a"), F.greatest("class_id", "b").alias("b"))
             .distinct()
         )
-        compared = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+        compared = sets
+        if pairs.count() <= MOST_BROADCAST:
+            named = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
+            compared = sets.join(F.broadcast(named), "class_id", "left_semi")
+        compared = pairs.join(compared.toDF("a", "left"), "a").join(compared.toDF("b", "right"), "b").select("a", "b", "left", "right")
         similar = compared.mapInArrow(lambda batches: _compare_batches(batches, percent), "a long, b long")
-        stars = connected_components(similar if links is None else similar.union(links))
-        links, done, pivots = stars.toDF("a", "b"), pivots, pivots * MORE_PIVOTS
-        found = stars.select(F.col("node").alias("class_id"), "component")
-        placed = members.where(F.col("members") > done).join(found, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
-        apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        placed = cut_lineage(placed.join(apart, "bucket", "left_semi"))
+        stars = connected_components(similar if stars is None else similar.union(stars.toDF("a", "b")))
+        done, pivots = pivots, pivots * MORE_PIVOTS
+        placed = _apart(members.where(F.col("members") > done), stars)
         if placed.isEmpty():
-            return stars
+            return stars, None
+        if most_pivots is not None and done >= most_pivots:
+            return stars, placed.select("class_id").distinct()
+
+
+def _apart(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """The buckets that have several components, with each class's component."""
+    found = stars.select(F.col("node").alias("class_id"), "component")
+    placed = members.join(found, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
+    several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return cut_lineage(placed.join(several, "bucket", "left_semi"))
