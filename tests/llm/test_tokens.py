@@ -9,7 +9,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from wardlens.llm.bpe_transducer import read_ranks, transducer_from_ranks
-from wardlens.llm.byte_bpe import StreamingDecoder, decode_ids, encode_texts
+from wardlens.llm.byte_bpe import StreamingDecoder, decode_ids, encode_texts, token_table
 from wardlens.llm.pieces import PIECE_PATTERN
 from wardlens.llm.token_counts import TokenCounter, count_tokens
 from wardlens.llm.vocabulary import vocabulary_path
@@ -50,11 +50,10 @@ def test_states_may_be_forgotten(library):
 
 
 def test_decoder_waits_for_whole_characters(library):
-    tokens = {number: token for token, number in read_ranks(open(RANKS, "rb").read()).items()}
     ids = library.encode_ordinary("a😀 日本語é")
-    decoder = StreamingDecoder(tokens)
-    fed = [decoder.feed([number]) for number in ids]
-    assert "".join(fed) + decoder.feed((), final=True) == "a😀 日本語é"
+    decoder = StreamingDecoder(token_table(open(RANKS, "rb").read()))
+    fed = [decoder.feed(np.array([number])) for number in ids]
+    assert "".join(fed) + decoder.feed(np.array([], int), final=True) == "a😀 日本語é"
     assert "�" not in "".join(fed)
 
 

@@ -20,6 +20,8 @@ from collections.abc import Callable
 
 START = 0
 
+_BYTES = [bytes((byte,)) for byte in range(256)]
+
 
 class BpeTransducer:
     """Encodes or counts the tokens of one piece of text at a time."""
@@ -40,7 +42,8 @@ class BpeTransducer:
         # places where a token that is still open may begin.
         self.states: list[tuple[bytes, bytes, tuple[int, ...], tuple[int, ...]]] = [(b"", b"", (), ())]
         self.numbers: dict[tuple[bytes, bytes], int] = {(b"", b""): START}
-        self.moves: list[dict[int, tuple[int, tuple[int, ...], int]]] = [{}]
+        # By state and byte: the next state, the emitted ids and their number.
+        self.moves: dict[int, tuple[int, tuple[int, ...], int]] = {}
         self.endings: list[tuple[int, ...] | None] = [()]
 
     def merged(self, piece: bytes) -> list[bytes]:
@@ -56,24 +59,24 @@ class BpeTransducer:
 
     def _fit(self, left: bytes, right: bytes) -> bool:
         """Whether the two tokens stay apart, and whole, when encoded together."""
-        known = self.neighbours.get((left, right))
-        if known is None:
-            if len(self.neighbours) > 4 * self.most_states:
-                self.neighbours.clear()
-            known = self.merged(left + right) == [token for token in (left, right) if token]
-            self.neighbours[left, right] = known
-        return known
+        if len(self.neighbours) > 2 * self.most_states:
+            self.neighbours.clear()
+        fits = self.neighbours[left, right] = self.merged(left + right) == [token for token in (left, right) if token]
+        return fits
 
     def _read(self, state: int, byte: int) -> tuple[int, tuple[int, ...], int]:
         """Make the transition from a state by a byte: next state, emitted ids and their number."""
         before, tail, sizes, open_starts = self.states[state]
         end = len(tail) + 1
-        tail += bytes((byte,))
+        tail += _BYTES[byte]
         last, still_open = 0, []
         for start in (*open_starts, end - 1):
             token = tail[start:]
-            if not last and token in self.ids and self._fit(tail[start - sizes[start - 1] : start] if start else before, token):
-                last = end - start
+            if not last and token in self.ids:
+                pair = (tail[start - sizes[start - 1] : start] if start else before, token)
+                fits = self.neighbours.get(pair)
+                if fits or fits is None and self._fit(*pair):
+                    last = end - start
             if token in self.beginnings:
                 still_open.append(start)
         if not last:
@@ -87,15 +90,17 @@ class BpeTransducer:
                     agreed -= sizes[agreed - 1]
                 else:
                     start -= sizes[start - 1]
-        tokens = self._tokens(tail, sizes, agreed) if agreed else []
-        key = (tokens[-1] if tokens else before, tail[agreed:])
+        if agreed:
+            tokens = self._tokens(tail, sizes, agreed)
+            ids, key = tuple([self.ids[token] for token in tokens]), (tokens[-1], tail[agreed:])
+        else:
+            ids, key = (), (before, tail)
         following = self.numbers.get(key)
         if following is None:
             following = self.numbers[key] = len(self.states)
-            self.states.append((*key, sizes[agreed:], tuple(start - agreed for start in still_open)))
-            self.moves.append({})
+            self.states.append((*key, sizes[agreed:], tuple([start - agreed for start in still_open])))
             self.endings.append(None)
-        move = self.moves[state][byte] = following, tuple([self.ids[token] for token in tokens]), len(tokens)
+        move = self.moves[state << 8 | byte] = following, ids, len(ids)
         return move
 
     @staticmethod
@@ -119,9 +124,9 @@ class BpeTransducer:
         """The token ids of a piece."""
         if len(self.states) > self.most_states:
             self._forget()
-        state, found = START, []
+        state, found, known = START, [], self.moves.get
         for byte in piece:
-            state, ids, _ = self.moves[state].get(byte) or self._read(state, byte)
+            state, ids, _ = known(state << 8 | byte) or self._read(state, byte)
             if ids:
                 found += ids
         found += self._ending(state)
@@ -131,9 +136,9 @@ class BpeTransducer:
         """The number of tokens of a piece, summed from the counts on the transitions."""
         if len(self.states) > self.most_states:
             self._forget()
-        state, total = START, 0
+        state, total, known = START, 0, self.moves.get
         for byte in piece:
-            state, _, emitted = self.moves[state].get(byte) or self._read(state, byte)
+            state, _, emitted = known(state << 8 | byte) or self._read(state, byte)
             total += emitted
         return total + len(self._ending(state))
 

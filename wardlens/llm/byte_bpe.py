@@ -12,7 +12,7 @@ file, whose size is that of a fixed vocabulary, is sent to the executors.
 from __future__ import annotations
 
 import codecs
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,26 +36,31 @@ def _encoder(content: bytes) -> PieceCache:
 
 
 @lru_cache(maxsize=1)
-def _token_bytes(content: bytes) -> dict[int, bytes]:
-    return {number: token for token, number in read_ranks(content).items()}
+def token_table(content: bytes) -> np.ndarray:
+    """The bytes of each id of a rank file."""
+    ids = read_ranks(content)
+    table = np.full(max(ids.values()) + 1, b"", object)
+    for token, number in ids.items():
+        table[number] = token
+    return table
 
 
 class StreamingDecoder:
     """Turns ids that arrive in portions into text, holding back an unfinished character."""
 
-    def __init__(self, tokens: dict[int, bytes]):
+    def __init__(self, tokens: np.ndarray):
         self.tokens = tokens
         self.utf8 = codecs.getincrementaldecoder("utf-8")("replace")
 
-    def feed(self, ids: Iterable[int], final: bool = False) -> str:
-        return self.utf8.decode(b"".join(map(self.tokens.__getitem__, ids)), final)
+    def feed(self, ids: np.ndarray, final: bool = False) -> str:
+        return self.utf8.decode(b"".join(self.tokens[ids].tolist()), final)
 
 
-def decode(packed: bytes, tokens: dict[int, bytes]) -> str:
+def decode(packed: bytes, tokens: np.ndarray) -> str:
     """The text of packed ids."""
     decoder, ids = StreamingDecoder(tokens), np.frombuffer(packed, "<u4")
-    parts = [decoder.feed(ids[start : start + PORTION].tolist()) for start in range(0, len(ids), PORTION)]
-    return "".join(parts) + decoder.feed((), final=True)
+    parts = [decoder.feed(ids[start : start + PORTION]) for start in range(0, len(ids), PORTION)]
+    return "".join(parts) + decoder.feed(ids[:0], final=True)
 
 
 def _encode_batches(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -68,7 +73,7 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Ite
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    tokens = _token_bytes(shared.value)
+    tokens = token_table(shared.value)
     for batch in batches:
         for start in range(0, len(batch), 1000):
             part = batch.slice(start, 1000)
