@@ -17,7 +17,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     so a path of any length shrinks in a logarithmic number of passes.
     """
     stars = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).distinct()
-    before = None
     while True:
         both = stars.union(stars.select("component", "node")).toDF("node", "other")
         least = both.groupBy("node").agg(F.min("other").alias("least"))
@@ -31,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(least, "node")
         moved = small.where("component > least").select(F.col("component").alias("node"), F.col("least").alias("component"))
         stars = cut_lineage(least.toDF("node", "component").union(moved).distinct())
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(20,0)"))).first()
-        if state == before:
+        # Links never lead out of a component, so stars that don't touch are whole components.
+        touching = stars.select(F.col("node").alias("seen"), F.lit(1).alias("below")).union(stars.select("component", F.lit(0)).distinct())
+        if touching.groupBy("seen").agg(F.count("*").alias("times")).where("times > 1").isEmpty():
             return stars
-        before = state

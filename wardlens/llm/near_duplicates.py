@@ -36,8 +36,8 @@ BANDS = PERMUTATIONS // 2
 #: Such sets miss all of them with a chance of e**-16.
 LONG_BAND, EXPECTED_SHARED = 16, 16
 
-#: Pivots that a bucket is compared with in the first pass; later passes take so many times more.
-FIRST_PIVOTS, MORE_PIVOTS = 1, 8
+#: How many times more pivots each further pass takes.
+MORE_PIVOTS = 8
 
 #: Pairs whose ids are broadcast to pick the sets to compare; more are joined by a shuffle.
 MOST_BROADCAST = 500_000
@@ -152,11 +152,11 @@ def _linked_classes(rows: DataFrame, classes: DataFrame, percent: int, size: int
     wanted = members.select(F.col("class_id").alias("doc_id")).distinct()
     texts = rows.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = cut_lineage(texts.mapInArrow(lambda batches: _set_batches(batches, size), "class_id long, shingles binary"))
-    stars, crowded = _compare_buckets(members, sets, None, percent, FIRST_PIVOTS * MORE_PIVOTS)
+    stars, crowded = _compare_buckets(members, sets, None, percent, 1, MORE_PIVOTS)
     if crowded is not None:
         schema = "class_id long, n_shingles long, bands array<long>"
         again = sets.join(crowded, "class_id", "left_semi").mapInArrow(lambda batches: _long_band_batches(batches, percent), schema)
-        stars, _ = _compare_buckets(_shared_buckets(again), sets, stars, percent, None)
+        stars, _ = _compare_buckets(_shared_buckets(again), sets, stars, percent, MORE_PIVOTS, None)
     return stars
 
 
@@ -173,15 +173,15 @@ def _shared_buckets(classes: DataFrame) -> DataFrame:
 
 
 def _compare_buckets(
-    members: DataFrame, sets: DataFrame, stars: DataFrame | None, percent: int, most_pivots: int | None
+    members: DataFrame, sets: DataFrame, stars: DataFrame | None, percent: int, pivots: int, most_pivots: int | None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Compare the classes of each bucket with its pivots and connect those that are similar.
+    """Compare the classes of each bucket with its first ``pivots`` and connect those that are similar, then with more.
 
     Returns the components so far, and the classes of buckets that still have
     several components after ``most_pivots`` pivots, or None.
     """
     order = Window.partitionBy("bucket").orderBy(F.desc("companions"), "class_id")
-    done, pivots = 0, FIRST_PIVOTS
+    done = 0
     placed = _apart(members, stars) if stars is not None else members.withColumn("component", F.col("class_id"))
     while True:
         chosen = placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots).where(F.col("place") > done)
@@ -193,13 +193,15 @@ def _compare_buckets(
             .select(F.least("class_id", "b").alias("a"), F.greatest("class_id", "b").alias("b"))
             .distinct()
         )
-        compared = sets
-        if pairs.count() <= MOST_BROADCAST:
-            named = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
-            compared = sets.join(F.broadcast(named), "class_id", "left_semi")
-        compared = pairs.join(compared.toDF("a", "left"), "a").join(compared.toDF("b", "right"), "b").select("a", "b", "left", "right")
-        similar = compared.mapInArrow(lambda batches: _compare_batches(batches, percent), "a long, b long")
-        stars = connected_components(similar if stars is None else similar.union(stars.toDF("a", "b")))
+        count = pairs.count()
+        if count or stars is None:
+            compared = sets
+            if count <= MOST_BROADCAST:
+                named = pairs.select(F.col("a").alias("class_id")).union(pairs.select("b")).distinct()
+                compared = sets.join(F.broadcast(named), "class_id", "left_semi")
+            compared = pairs.join(compared.toDF("a", "left"), "a").join(compared.toDF("b", "right"), "b").select("a", "b", "left", "right")
+            similar = compared.mapInArrow(lambda batches: _compare_batches(batches, percent), "a long, b long")
+            stars = connected_components(similar if stars is None else similar.union(stars.toDF("a", "b")))
         done, pivots = pivots, pivots * MORE_PIVOTS
         placed = _apart(members.where(F.col("members") > done), stars)
         if placed.isEmpty():
