@@ -59,7 +59,7 @@ class BpeTransducer:
 
     def _fit(self, left: bytes, right: bytes) -> bool:
         """Whether the two tokens stay apart, and whole, when encoded together."""
-        if len(self.neighbours) > 2 * self.most_states:
+        if len(self.neighbours) > self.most_states:
             self.neighbours.clear()
         fits = self.neighbours[left, right] = self.merged(left + right) == [token for token in (left, right) if token]
         return fits
