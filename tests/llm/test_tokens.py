@@ -9,7 +9,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from wardlens.llm.bpe_transducer import read_ranks, transducer_from_ranks
-from wardlens.llm.byte_bpe import StreamingDecoder, decode_ids, encode_texts, token_table
+from wardlens.llm.byte_bpe import StreamingDecoder, decode_ids, encode_and_decode, encode_texts, token_table
 from wardlens.llm.pieces import PIECE_PATTERN
 from wardlens.llm.token_counts import TokenCounter, count_tokens
 from wardlens.llm.vocabulary import vocabulary_path
@@ -33,8 +33,9 @@ def library():
 
 def test_encoding_equals_library_and_decodes_to_the_text(docs_of, library):
     texts = dict(enumerate(odd_texts()))
-    encoded = encode_texts(docs_of(list(texts.items())), RANKS)
-    rows = decode_ids(encoded, RANKS).collect()
+    docs = docs_of(list(texts.items()))
+    rows = decode_ids(encode_texts(docs, RANKS), RANKS).collect()
+    assert sorted(encode_and_decode(docs, RANKS).collect()) == sorted(rows)
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[row.doc_id] or ""

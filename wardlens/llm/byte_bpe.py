@@ -28,6 +28,9 @@ from wardlens.llm.vocabulary import share_file
 #: Ids that are decoded together.
 PORTION = 1 << 16
 
+#: Texts whose ids are held at a time.
+ROWS = 250
+
 
 @lru_cache(maxsize=1)
 def _encoder(content: bytes) -> PieceCache:
@@ -63,24 +66,32 @@ def decode(packed: bytes, tokens: np.ndarray) -> str:
     return "".join(parts) + decoder.feed(ids[:0], final=True)
 
 
-def _encode_batches(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+def _encode_batches(batches: Iterator[pa.RecordBatch], shared: Broadcast, decoded: bool = False) -> Iterator[pa.RecordBatch]:
     encoded = _encoder(shared.value).__getitem__
+    tokens = token_table(shared.value) if decoded else None
     for batch in batches:
-        for start in range(0, len(batch), 1000):
-            part = batch.slice(start, 1000)
+        for start in range(0, len(batch), ROWS):
+            part = batch.slice(start, ROWS)
             ids = [b"".join(map(encoded, pieces(text.as_py() or ""))) for text in part["text"]]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
+            columns = {"doc_id": part["doc_id"], "token_ids": pa.array(ids, pa.binary())}
+            if decoded:
+                columns["decoded"] = pa.array([decode(packed, tokens) for packed in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     tokens = token_table(shared.value)
     for batch in batches:
-        for start in range(0, len(batch), 1000):
-            part = batch.slice(start, 1000)
+        for start in range(0, len(batch), ROWS):
+            part = batch.slice(start, ROWS)
             texts = pa.array([decode(ids.as_py() or b"", tokens) for ids in part["token_ids"]], pa.string())
             yield pa.RecordBatch.from_arrays([part["doc_id"], part["token_ids"], texts], ["doc_id", "token_ids", "decoded"])
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encode ``text`` by the ranks of a ``.tiktoken`` file.
 
@@ -90,8 +101,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     rows are encoded alike; other columns are ignored.
     """
     ranks = share_file(docs.sparkSession, ranks_path)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    encoded = rows.mapInArrow(lambda batches: _encode_batches(batches, ranks), "doc_id long, token_ids binary")
+    encoded = _texts(docs).mapInArrow(lambda batches: _encode_batches(batches, ranks), "doc_id long, token_ids binary")
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
@@ -104,3 +114,16 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     ranks = share_file(encoded.sparkSession, ranks_path)
     rows = encoded.select("doc_id", "token_ids")
     return rows.mapInArrow(lambda batches: _decode_batches(batches, ranks), "doc_id long, token_ids binary, decoded string")
+
+
+def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """:func:`encode_texts` and :func:`decode_ids` in one pass over the texts.
+
+    Returns ``doc_id``, ``token_ids`` and ``decoded``, with the same rules for
+    odd rows.  Ids don't travel between two Python workers, so a task needs
+    only one of them.
+    """
+    ranks = share_file(docs.sparkSession, ranks_path)
+    return _texts(docs).mapInArrow(
+        lambda batches: _encode_batches(batches, ranks, decoded=True), "doc_id long, token_ids binary, decoded string"
+    )

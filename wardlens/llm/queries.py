@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm.byte_bpe import decode_ids, encode_texts
+from wardlens.llm.byte_bpe import encode_and_decode
 from wardlens.llm.exact_duplicates import exact_duplicates
 from wardlens.llm.mixing import mix_chances
 from wardlens.llm.near_duplicates import near_duplicates
@@ -44,9 +44,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, digests of its token ids and of the text decoded from them."""
-    ranks = vocabulary_path("byte_bpe_50k.tiktoken")
-    encoded = encode_texts(documents(spark, folder), ranks)
-    return decode_ids(encoded, ranks).select(
+    return encode_and_decode(documents(spark, folder), vocabulary_path("byte_bpe_50k.tiktoken")).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
