@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import json
 from collections.abc import Callable
+from functools import lru_cache
 
 START = 0
 
@@ -26,13 +27,15 @@ _BYTES = [bytes((byte,)) for byte in range(256)]
 class BpeTransducer:
     """Encodes or counts the tokens of one piece of text at a time."""
 
-    def __init__(self, ids: dict[bytes, int], merge_rank: Callable[[bytes, bytes], int | None], most_states: int = 250_000):
+    def __init__(self, ids: dict[bytes, int], merge_rank: Callable[[bytes, bytes], int | None], most_states: int = 250_000, most_neighbours: int = 100_000):
         self.ids = ids
         self.merge_rank = merge_rank
         self.most_states = most_states
         self.longest = max(map(len, ids))
         self.beginnings = {token[:size] for token in ids for size in range(1, len(token))}
-        self.neighbours: dict[tuple[bytes, bytes], bool] = {}
+        # How each token is made, when first needed; at most one entry a token.
+        self.merges: dict[bytes, tuple[int, bytes, bytes] | None] = {}
+        self._fits = lru_cache(most_neighbours)(self.fit)
         self._forget()
 
     def _forget(self) -> None:
@@ -46,23 +49,49 @@ class BpeTransducer:
         self.moves: dict[int, tuple[int, tuple[int, ...], int]] = {}
         self.endings: list[tuple[int, ...] | None] = [()]
 
-    def merged(self, piece: bytes) -> list[bytes]:
-        """The tokens of a short piece by merging the best ranked pair again and again."""
-        parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
+    def last_merge(self, token: bytes) -> tuple[int, bytes, bytes] | None:
+        """The rank and the parts of the merge that completes a token; -1 for a byte, None if merges never give it."""
+        if len(token) < 2:
+            return -1, b"", b""
+        parts = [token[i : i + 1] for i in range(len(token))]
+        while True:
             ranked = [(rank, i) for i in range(len(parts) - 1) if (rank := self.merge_rank(parts[i], parts[i + 1])) is not None]
             if not ranked:
-                break
-            _, i = min(ranked)
+                return None
+            rank, i = min(ranked)
+            if len(parts) == 2:
+                return rank, *parts
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
 
-    def _fit(self, left: bytes, right: bytes) -> bool:
-        """Whether the two tokens stay apart, and whole, when encoded together."""
-        if len(self.neighbours) > self.most_states:
-            self.neighbours.clear()
-        fits = self.neighbours[left, right] = self.merged(left + right) == [token for token in (left, right) if token]
-        return fits
+    def _made(self, token: bytes) -> tuple[int, bytes, bytes] | None:
+        if token not in self.merges:
+            self.merges[token] = self.last_merge(token)
+        return self.merges[token]
+
+    def fit(self, left: bytes, right: bytes) -> bool:
+        """Whether the two tokens stay apart, and whole, when encoded together.
+
+        Undoes the merges of both, the latest first, and looks whether the
+        parts that then touch would have merged before it.
+        """
+        left_made, right_made = self._made(left), self._made(right)
+        if left_made is None or right_made is None:
+            return False
+        before = None
+        while left:
+            rank = self.merge_rank(left, right)
+            if rank is not None and (before is None or rank < before):
+                return False
+            if left_made[0] > right_made[0]:
+                before, left = left_made[0], left_made[2]
+                left_made = self._made(left)
+            elif right_made[0] >= 0:
+                # Of equal ranks the one further left merges first.
+                before, right = right_made[0] + 1, right_made[1]
+                right_made = self._made(right)
+            else:
+                break
+        return True
 
     def _read(self, state: int, byte: int) -> tuple[int, tuple[int, ...], int]:
         """Make the transition from a state by a byte: next state, emitted ids and their number."""
@@ -73,9 +102,7 @@ class BpeTransducer:
         for start in (*open_starts, end - 1):
             token = tail[start:]
             if not last and token in self.ids:
-                pair = (tail[start - sizes[start - 1] : start] if start else before, token)
-                fits = self.neighbours.get(pair)
-                if fits or fits is None and self._fit(*pair):
+                if self._fits(tail[start - sizes[start - 1] : start] if start else before, token):
                     last = end - start
             if token in self.beginnings:
                 still_open.append(start)

@@ -12,6 +12,7 @@ file, whose size is that of a fixed vocabulary, is sent to the executors.
 from __future__ import annotations
 
 import codecs
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,7 +36,12 @@ ROWS = 250
 @lru_cache(maxsize=1)
 def _encoder(content: bytes) -> PieceCache:
     transducer = transducer_from_ranks(content)
-    return PieceCache(lambda piece: np.array(transducer.encode(piece.encode()), "<u4").tobytes())
+
+    def packed(piece: str) -> bytes:
+        ids = transducer.encode(piece.encode())
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    return PieceCache(packed)
 
 
 @lru_cache(maxsize=1)
