@@ -254,6 +254,10 @@ def report_request_dispatch(spark: SparkSession, folder: str) -> DataFrame:
     return B.report_request_dispatch(_wh(spark, folder), new_output_path(spark, "dispatched_requests"))
 
 
+def visit_detail_request_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return B.visit_detail_request_batch(_wh(spark, folder), new_output_path(spark, "detail_requests"))
+
+
 def daily_unit_hourly_visits(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     path = new_output_path(spark, "daily_unit_hourly_visits")

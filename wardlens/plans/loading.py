@@ -1,7 +1,7 @@
 """Loading the fact feed: current fact table, day extracts, quarantine.
 
-Every writer replaces exactly what it produces (dynamic partition overwrite
-or a whole folder it owns), so a rerun after a stop leaves the same table.
+Every writer makes a new table and refuses a path that is taken, so a run that
+was stopped is repeated with a path of its own.
 """
 
 from __future__ import annotations
@@ -29,12 +29,12 @@ def write_current_fact(wh: Warehouse, path: str) -> DataFrame:
 
 
 def extract_day(wh: Warehouse, date_key: int, root: str) -> DataFrame:
-    """Write one day of the current fact to ``<root>/date_key=<day>``,
-    replacing any earlier copy, and return it."""
+    """Write one day of the current fact to ``<root>/date_key=<day>``
+    and return it."""
     day = wh.current_fact_for_days([date_key])
     folder = f"{root.rstrip('/')}/date_key={int(date_key)}"
-    day.drop("date_key").write.mode("overwrite").parquet(folder)
-    stored = read_table(wh.spark, folder).withColumn("date_key", F.lit(int(date_key)).cast("int"))
+    day.drop("date_key").write.parquet(folder)
+    stored = read_table(wh.spark, folder, day.drop("date_key").schema).withColumn("date_key", F.lit(int(date_key)).cast("int"))
     return _fact_view(stored)
 
 
@@ -49,8 +49,9 @@ def quarantine_rejects(wh: Warehouse, root: str) -> DataFrame:
     checked = reject_reasons(wh.raw_fact, wh.dim_location, wh.dim_detail_desc)
     status = F.when(F.size("reasons") > 0, F.lit("rejected")).otherwise(F.lit("passed"))
     checked_path = f"{root.rstrip('/')}/checked"
-    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(checked_path)
-    stored = read_table(wh.spark, checked_path)
+    checked = checked.withColumn("status", status)
+    checked.write.partitionBy("status").parquet(checked_path)
+    stored = read_table(wh.spark, checked_path, checked.schema)
     passed = stored.filter(F.col("status") == "passed").select(*FACT_COLUMNS)
     write_partitioned(latest_versions(passed), f"{root.rstrip('/')}/current", ["date_key"])
     rejected = stored.filter(F.col("status") == "rejected")

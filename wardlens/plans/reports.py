@@ -371,7 +371,7 @@ def hourly_staff_visits_units(
     rows are returned unsorted.  A NULL ``as_of`` selects no day, leaving only
     the hour rows.
     """
-    from wardlens.sources.sinks import append_rows, reset_table
+    from wardlens.sources.sinks import append_rows, create_table
 
     if as_of is None:
         req = single_request(wh.spark, dt.datetime(1900, 1, 1), units, levels, facility, False)
@@ -384,7 +384,7 @@ def hourly_staff_visits_units(
         req = single_request(wh.spark, when, units, levels, facility, completed_only=False)
         date_keys = [_date_key(when)]
     rows = hourly_staff_counts(wh, req, date_keys, gap).drop("request_id")
-    reset_table(wh.spark, result_path, HOURLY_STAFF_RESULT)
+    create_table(wh.spark, result_path, HOURLY_STAFF_RESULT)
     spine = rows.filter(F.col("room_bed").isNull() & F.col("num_of_staff").isNull())
     beds = rows.filter(F.col("room_bed").isNotNull() | F.col("num_of_staff").isNotNull())
     append_rows(spine, HOURLY_STAFF_RESULT, result_path)

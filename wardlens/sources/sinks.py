@@ -1,8 +1,8 @@
 """Writing results: declared-schema appends, partitioned tables, day folders.
 
-All writers are idempotent for a rerun with the same input: partitioned
-tables use dynamic partition overwrite, so a rerun replaces exactly the
-partitions it produces and leaves the others alone.
+Whole results go to a path of their own and never over an earlier table, so no
+stale partition stays and nobody's table is deleted.  A caller switches to the
+new path once it is complete.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ def cast_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def reset_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create (or empty) a Parquet table of ``schema`` at ``path``."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+def create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Create an empty Parquet table of ``schema`` at ``path``, which must be new."""
+    spark.createDataFrame([], schema).write.parquet(path)
 
 
 def append_rows(df: DataFrame, schema: T.StructType, path: str) -> None:
@@ -35,27 +35,21 @@ def append_rows(df: DataFrame, schema: T.StructType, path: str) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the
-    partitions present in ``df`` (dynamic overwrite).
+    """Write ``df`` partitioned by ``partition_cols`` to ``path``, which must be new.
 
     Rows are clustered by the partition columns first so each partition is
     written by few tasks instead of every task writing a file per partition.
     Adaptive execution splits a large partition among several tasks.
     """
-    (
-        df.hint("rebalance", *partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    df.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str | list[str], schema: T.StructType | str | None = None) -> DataFrame:
+    """The table at a path, or those at several; without rows it can only be read by its schema."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(*([path] if isinstance(path, str) else path))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

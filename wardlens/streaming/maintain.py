@@ -10,11 +10,11 @@ and every derived table is restated for the days the batch touched:
 * hourly distinct visit-start counts per location and day;
 * per-(day, location) attributed-event counts, summed at read time.
 
-Tables are partitioned by ``date_key`` and written with dynamic partition
-overwrite, so each batch rewrites only its days.  ``foreachBatch`` may rerun
-the last batch after a restart; every step is idempotent (a rerun computes
-the same rows from the same state), and the checkpoint records progress, so
-a restart neither loses nor doubles rows.
+Tables are :class:`~wardlens.sources.day_table.DayTable` folders: a batch adds
+the new content of its days and overwrites nothing.  ``foreachBatch`` may rerun
+the last batch after a restart.  It then starts from the state before that
+batch, finds the same days and restates them all, so a stop at any point
+neither loses nor doubles rows.
 """
 
 from __future__ import annotations
@@ -23,13 +23,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardlens.operators.current import latest_versions
 from wardlens.operators.stitching import VISIT_COLUMNS, stitch_visits
 from wardlens.plans.analytics import hourly_start_counts, qualifying_visits
 from wardlens.plans.reports import attributed
+from wardlens.sources.day_table import DayTable
 from wardlens.sources.schemas import FACT_ACTIVITY, FACT_COLUMNS
-from wardlens.sources.sinks import read_table, table_exists, write_partitioned
 from wardlens.sources.storage import cut_lineage
 
 
@@ -48,66 +49,42 @@ def _days(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select("date_key").distinct().collect())
 
 
-def merge_into_current(batch: DataFrame, target: str) -> list[int]:
-    """Merge a batch of raw rows into the current-fact table at ``target``.
+def current_table(spark: SparkSession, work_dir: str) -> DayTable:
+    return DayTable(spark, f"{work_dir}/current", spark.createDataFrame([], FACT_ACTIVITY).select(*FACT_COLUMNS).schema)
 
-    Returns the day keys whose partitions were rewritten.  Only the batch's
-    keys are looked up in the table; the partitions of their old and new
-    versions are rebuilt from a reliable checkpoint, since they are read and
-    overwritten by the same job.
+
+def merge_into_current(batch: DataFrame, batch_id: int, current: DayTable) -> list[int]:
+    """Merge a batch of raw rows into the current-fact table.
+
+    Returns the days whose content may have changed: those of the batch's keys
+    before and after it.  Only the batch's keys are looked up in the table.
     """
-    spark = batch.sparkSession
-    incoming = latest_versions(batch.select(*FACT_COLUMNS))
-    if not table_exists(spark, target):
-        staged = cut_lineage(incoming)
-        write_partitioned(staged, target, ["date_key"])
-        return _days(staged)
-    current = read_table(spark, target).select(*FACT_COLUMNS)
+    incoming = cut_lineage(latest_versions(batch.select(*FACT_COLUMNS)))
     keys = incoming.select("fact_key")
-    previous = current.join(keys, "fact_key", "left_semi")
-    merged = cut_lineage(latest_versions(previous.unionByName(incoming)))
-    touched = _days(merged.select("date_key").unionByName(previous.select("date_key")))
-    if not touched:
-        return []
-    kept = current.filter(F.col("date_key").isin(touched)).join(keys, "fact_key", "left_anti")
-    rebuilt = cut_lineage(kept.unionByName(merged.filter(F.col("date_key").isin(touched))))
-    write_partitioned(rebuilt, target, ["date_key"])
+    stored = current.read(before=batch_id)
+    previous = cut_lineage(stored.join(keys, "fact_key", "left_semi"))
+    merged = latest_versions(previous.unionByName(incoming))
+    touched = _days(previous.select("date_key").unionByName(incoming.select("date_key")))
+    kept = current.read(touched, before=batch_id).join(keys, "fact_key", "left_anti")
+    current.restate(batch_id, touched, kept.unionByName(merged))
     return touched
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame:
-    stored = read_table(spark, target)
-    return stored.select(*[F.col(c).cast("int").alias(c) if c == "date_key" else F.col(c) for c in FACT_COLUMNS])
-
-
-def restate_visits(spark: SparkSession, current_path: str, visits_path: str, days: list[int], gap: int = 10) -> None:
+def restate_visits(batch_id: int, current: DayTable, visits: DayTable, days: list[int], gap: int = 10) -> None:
     """Recompute and replace every visit of the given days."""
-    if not days:
-        return
-    day_fact = read_current(spark, current_path).filter(F.col("date_key").isin(days))
-    write_partitioned(stitch_visits(day_fact, gap), visits_path, ["date_key"])
+    visits.restate(batch_id, days, stitch_visits(current.read(days), gap))
 
 
-def restate_hourly_counts(
-    spark: SparkSession, visits_path: str, dim_time: DataFrame, counts_path: str, days: list[int]
-) -> None:
+def restate_hourly_counts(batch_id: int, visits: DayTable, dim_time: DataFrame, counts: DayTable, days: list[int]) -> None:
     """Recompute the hourly distinct start counts of the given days."""
-    if not days:
-        return
-    visits = read_table(spark, visits_path).filter(F.col("date_key").isin(days))
-    visits = visits.withColumn("date_key", F.col("date_key").cast("int")).select(*VISIT_COLUMNS)
-    write_partitioned(hourly_start_counts(qualifying_visits(visits, dim_time)), counts_path, ["date_key"])
+    counts.restate(batch_id, days, hourly_start_counts(qualifying_visits(visits.read(days), dim_time)))
 
 
-def restate_busy_counts(spark: SparkSession, current_path: str, counts_path: str, days: list[int]) -> None:
+def restate_busy_counts(batch_id: int, current: DayTable, counts: DayTable, days: list[int]) -> None:
     """Recompute per-(day, location) attributed-event counts of the given days."""
-    if not days:
-        return
-    day_fact = read_current(spark, current_path).filter(F.col("date_key").isin(days))
-    counts = day_fact.filter(attributed(day_fact)).groupBy("date_key", "location_key").agg(
-        F.count("summary_id").alias("n_events")
-    )
-    write_partitioned(counts, counts_path, ["date_key"])
+    day_fact = current.read(days)
+    per_location = day_fact.filter(attributed(day_fact)).groupBy("date_key", "location_key")
+    counts.restate(batch_id, days, per_location.agg(F.count("summary_id").alias("n_events")))
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -122,50 +99,54 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 
 
 def fact_upsert(stream: DataFrame, work_dir: str) -> DataFrame:
-    """Keep ``<work_dir>/current`` equal to the current fact of the stream."""
-    current = f"{work_dir}/current"
-    run_stream(stream, lambda batch, _: merge_into_current(batch, current), f"{work_dir}/checkpoint")
-    return read_current(stream.sparkSession, current)
+    """Keep the table under ``work_dir`` equal to the current fact of the stream."""
+    current = current_table(stream.sparkSession, work_dir)
+    run_stream(stream, lambda batch, number: merge_into_current(batch, number, current), f"{work_dir}/checkpoint")
+    return current.read()
+
+
+def _visit_table(current: DayTable, work_dir: str) -> DayTable:
+    empty = current.spark.createDataFrame([], current.schema)
+    return DayTable(current.spark, f"{work_dir}/visits", stitch_visits(empty).schema)
 
 
 def visit_stitching(stream: DataFrame, work_dir: str, gap: int = 10) -> DataFrame:
-    """Keep ``<work_dir>/visits`` equal to the stitched visits of the stream."""
-    spark = stream.sparkSession
-    current, visits = f"{work_dir}/current", f"{work_dir}/visits"
+    """Keep a table under ``work_dir`` equal to the stitched visits of the stream."""
+    current = current_table(stream.sparkSession, work_dir)
+    visits = _visit_table(current, work_dir)
 
-    def handle(batch: DataFrame, _: int) -> None:
-        restate_visits(spark, current, visits, merge_into_current(batch, current), gap)
+    def handle(batch: DataFrame, number: int) -> None:
+        restate_visits(number, current, visits, merge_into_current(batch, number, current), gap)
 
     run_stream(stream, handle, f"{work_dir}/checkpoint")
-    stored = read_table(spark, visits)
-    return stored.withColumn("date_key", F.col("date_key").cast("int")).select(*VISIT_COLUMNS)
+    return visits.read()
 
 
 def hourly_bed_counts(stream: DataFrame, dim_time: DataFrame, work_dir: str) -> DataFrame:
     """Keep hourly distinct visit-start counts per location and day current."""
-    spark = stream.sparkSession
-    current, visits, counts = f"{work_dir}/current", f"{work_dir}/visits", f"{work_dir}/hourly"
+    current = current_table(stream.sparkSession, work_dir)
+    visits = _visit_table(current, work_dir)
+    empty = hourly_start_counts(qualifying_visits(visits.read([]), dim_time))
+    counts = DayTable(current.spark, f"{work_dir}/hourly", empty.schema)
 
-    def handle(batch: DataFrame, _: int) -> None:
-        days = merge_into_current(batch, current)
-        restate_visits(spark, current, visits, days)
-        restate_hourly_counts(spark, visits, dim_time, counts, days)
+    def handle(batch: DataFrame, number: int) -> None:
+        days = merge_into_current(batch, number, current)
+        restate_visits(number, current, visits, days)
+        restate_hourly_counts(number, visits, dim_time, counts, days)
 
     run_stream(stream, handle, f"{work_dir}/checkpoint")
-    stored = read_table(spark, counts)
-    return stored.select(
-        F.col("date_key").cast("int").alias("date_key"), "location_key", "hour_of_day", "num_of_staff"
-    )
+    return counts.read().select("date_key", "location_key", "hour_of_day", "num_of_staff")
 
 
 def busy_locations(stream: DataFrame, work_dir: str, more_than: int = 1) -> DataFrame:
     """Keep per-location attributed-event counts of the stream current."""
-    spark = stream.sparkSession
-    current, counts = f"{work_dir}/current", f"{work_dir}/busy_by_day"
+    current = current_table(stream.sparkSession, work_dir)
+    schema = T.StructType.fromDDL("date_key int, location_key long, n_events long")
+    counts = DayTable(current.spark, f"{work_dir}/busy_by_day", schema)
 
-    def handle(batch: DataFrame, _: int) -> None:
-        restate_busy_counts(spark, current, counts, merge_into_current(batch, current))
+    def handle(batch: DataFrame, number: int) -> None:
+        restate_busy_counts(number, current, counts, merge_into_current(batch, number, current))
 
     run_stream(stream, handle, f"{work_dir}/checkpoint")
-    totals = read_table(spark, counts).groupBy("location_key").agg(F.sum("n_events").alias("n_events"))
-    return totals.filter(F.col("n_events") > more_than).select("location_key", F.col("n_events").cast("long"))
+    totals = counts.read().groupBy("location_key").agg(F.sum("n_events").alias("n_events"))
+    return totals.filter(F.col("n_events") > more_than).select("location_key", "n_events")
