@@ -5,12 +5,13 @@ import random
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
 from wardlens.llm.bpe_transducer import read_ranks, transducer_from_ranks
 from wardlens.llm.byte_bpe import StreamingDecoder, decode_ids, encode_and_decode, encode_texts, token_table
-from wardlens.llm.pieces import PIECE_PATTERN
+from wardlens.llm.pieces import PIECE_PATTERN, pieces
 from wardlens.llm.token_counts import TokenCounter, count_tokens
 from wardlens.llm.vocabulary import vocabulary_path
 
@@ -43,6 +44,13 @@ def test_encoding_equals_library_and_decodes_to_the_text(docs_of, library):
         assert row.decoded == text
 
 
+def test_texts_split_alike_in_and_beyond_the_western_characters():
+    characters = [chr(code) for code in range(256)]
+    texts = [f"a {first}{second} 1" for first in characters for second in characters]
+    for text in [*texts, *(text + "日" for text in texts[::7])]:
+        assert pieces(text) == regex.findall(PIECE_PATTERN, text)
+
+
 def test_states_may_be_forgotten(library):
     transducer = transducer_from_ranks(open(RANKS, "rb").read())
     transducer.most_states = 50

@@ -15,6 +15,7 @@ together once there are too many, so memory stays bounded.
 from __future__ import annotations
 
 import base64
+import gc
 import json
 from collections.abc import Callable
 from functools import lru_cache
@@ -170,6 +171,15 @@ class BpeTransducer:
         return total + len(self._ending(state))
 
 
+def collect_rarely() -> None:
+    """Let this process look for reference cycles less often.
+
+    A transducer is made of many small tuples without cycles.  Passing over
+    them again and again would take a quarter of the time of reading new pieces.
+    """
+    gc.set_threshold(200_000, 20, 20)
+
+
 def read_ranks(content: bytes) -> dict[bytes, int]:
     """Token bytes to id, from the lines of a rank file (base64 token, space, id)."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}

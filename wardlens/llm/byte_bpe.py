@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.bpe_transducer import read_ranks, transducer_from_ranks
+from wardlens.llm.bpe_transducer import collect_rarely, read_ranks, transducer_from_ranks
 from wardlens.llm.pieces import PieceCache, pieces
 from wardlens.llm.vocabulary import share_file
 
@@ -73,6 +73,7 @@ def decode(packed: bytes, tokens: np.ndarray) -> str:
 
 
 def _encode_batches(batches: Iterator[pa.RecordBatch], shared: Broadcast, decoded: bool = False) -> Iterator[pa.RecordBatch]:
+    collect_rarely()
     encoded = _encoder(shared.value).__getitem__
     tokens = token_table(shared.value) if decoded else None
     for batch in batches:

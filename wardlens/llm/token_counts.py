@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.bpe_transducer import special_tokens, transducer_from_tokenizer
+from wardlens.llm.bpe_transducer import collect_rarely, special_tokens, transducer_from_tokenizer
 from wardlens.llm.pieces import PieceCache, pieces
 from wardlens.llm.vocabulary import share_file
 
@@ -97,6 +97,7 @@ def _counter(tokenizer: bytes) -> TokenCounter:
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    collect_rarely()
     counter = _counter(shared.value)
     for batch in batches:
         counts = pa.array([counter.count(text.as_py() or "") for text in batch["text"]], pa.int64())
