@@ -116,6 +116,17 @@ def test_search_finds_nine_in_ten_neighbours(spark):
     assert hits >= 0.9 * 5 * len(found)
 
 
+def test_search_finds_nine_in_ten_neighbours_without_clusters(spark):
+    vectors = np.random.default_rng(4).normal(size=(3000, 32))
+    table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(table, F.col("vec_id") % 20 == 0).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosine = units[::20] @ units.T
+    cosine[np.arange(150), np.arange(0, 3000, 20)] = -2
+    true = {(20 * query, int(i)) for query, row in enumerate(np.argsort(-cosine, axis=1)[:, :5]) for i in row}
+    assert len(found & true) >= 0.9 * len(true)
+
+
 def test_search_of_few_rows(spark):
     schema = "vec_id long, embedding array<double>"
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [2.0, 2.0])], schema)

@@ -3,8 +3,9 @@
 On a bounded sample, each vector's nearest neighbours make up a graph that is
 split into balanced parts with few links between them.  A small classifier
 learns which part a vector's neighbours lie in.  It places every vector of the
-table in one part and sends a query to its few most probable parts, where the
-exact cosine decides.
+table in one part and sends a query to its most probable parts, where the exact
+cosine decides.  How many parts that takes depends on how clustered the vectors
+are, so it is measured: some queries are compared with the whole table.
 """
 
 from __future__ import annotations
@@ -22,10 +23,14 @@ FIT_VECTORS = 4096
 LINKS = 10
 PART_VECTORS = 64
 
-#: Parts, and how many of them a query visits.
+#: Parts, and how many of them a query visits at least.
 PARTS = 32
 VISITS = 10
 
+#: Queries that are compared with the whole table, and the share of their nearest vectors that the visited parts must hold.
+PROBES = 512
+RECALL = 0.95
+
 #: Queries that are compared together.
 QUERY_BLOCK = 1024
 
@@ -99,12 +104,15 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
+def _part_scores(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.column_stack([unit(vectors), np.full(len(vectors), 0.1)]) @ weights
+
+
 def _place_batches(batches: Iterator[pa.RecordBatch], weights: np.ndarray, visits: int) -> Iterator[pa.RecordBatch]:
     """The most probable parts of each vector."""
     for batch in batches:
         if len(batch):
-            inputs = np.column_stack([unit(_matrix(batch["vector"], len(weights) - 1)), np.full(len(batch), 0.1)])
-            best = np.argsort(-(inputs @ weights), axis=1, kind="stable")[:, :visits]
+            best = np.argsort(-_part_scores(_matrix(batch["vector"], len(weights) - 1), weights), axis=1, kind="stable")[:, :visits]
             yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["vector"], pa.array(best.tolist(), pa.list_(pa.int32()))], ["vec_id", "vector", "parts"])
 
 
@@ -145,6 +153,41 @@ def _compare_batches(batches: Iterator[pa.RecordBatch], width: int, nearest: int
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["query_id", "vec_id", "score"])
 
 
+def _probe_batches(batches: Iterator[pa.RecordBatch], ids: np.ndarray, probes: np.ndarray, weights: np.ndarray, nearest: int) -> Iterator[pa.RecordBatch]:
+    """The nearest of all vectors for each probe, and the place of their part in the probe's order of parts."""
+    places = np.argsort(np.argsort(-_part_scores(probes, weights), axis=1, kind="stable"), axis=1)
+    rows = np.arange(len(ids))[:, None]
+    best = [np.full((len(ids), 0), kind) for kind in (0.0, 0, 0)]
+    for batch in batches:
+        if len(batch):
+            vectors, found = _matrix(batch["vector"], len(weights) - 1), batch["vec_id"].to_numpy()
+            score = unit(probes) @ unit(vectors).T
+            score[ids[:, None] == found[None, :]] = -np.inf
+            near = np.argsort(-score, axis=1, kind="stable")[:, :nearest]
+            part = np.argmax(_part_scores(vectors, weights), axis=1)
+            best = [np.hstack(pair) for pair in zip(best, (score[rows, near], found[near], places[rows, part[near]]))]
+            order = np.argsort(-best[0], axis=1, kind="stable")[:, :nearest]
+            best = [column[rows, order] for column in best]
+    real = best[0] > -np.inf
+    columns = [np.broadcast_to(ids[:, None], real.shape)[real], *(column[real] for column in best)]
+    yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["query_id", "score", "vec_id", "place"])
+
+
+def needed_visits(usable: DataFrame, probes: pa.Table, weights: np.ndarray, nearest: int, recall: float) -> int:
+    """How many parts a query must visit so that they hold the given share of the probes' true neighbours."""
+    if not len(probes):
+        return 1
+    ids, vectors = probes["vec_id"].to_numpy(), _matrix(probes["vector"].combine_chunks(), len(weights) - 1)
+    schema = "query_id long, score double, vec_id long, place long"
+    found = usable.mapInArrow(lambda batches: _probe_batches(batches, ids, vectors, weights, nearest), schema)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    places = found.withColumn("rank", rank).where(F.col("rank") <= nearest).groupBy("place").count().collect()
+    held = np.zeros(weights.shape[1])
+    for row in places:
+        held[row["place"]] = row["count"]
+    return int(np.searchsorted(np.cumsum(held), recall * held.sum())) + 1
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` (doubles) of rows whose components are finite and not all zero."""
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
@@ -152,12 +195,20 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where("vec_id is not null and size(vector) > 0").where(F.forall("vector", finite)).where(F.exists("vector", lambda x: x != 0))
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = 5, parts: int = PARTS, visits: int = VISITS) -> DataFrame:
+def _sampled(rows: DataFrame, share: float, seed: int) -> pa.Table:
+    """About the given share of the vectors, the same in each run."""
+    chosen = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(1 << 20)) < int(min(1.0, share) * (1 << 20)) + 1
+    return rows.where(chosen).select("vec_id", "vector").toArrow().sort_by("vec_id")
+
+
+def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = 5, parts: int = PARTS, visits: int = VISITS, recall: float = RECALL) -> DataFrame:
     """The ``nearest`` vectors by cosine that the index finds for each query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on
     ``vec_id``.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``;
-    ties go to the smaller ``vec_id``.  A query's own id is no candidate.  Rows
+    ties go to the smaller ``vec_id``.  A query visits ``visits`` parts, or more
+    where a sample of the queries needs them to find the share ``recall`` of its
+    true neighbours.  A query's own id is no candidate.  Rows
     with a null, zero, non-finite or missing component take no part, nor do
     vectors of another length than most.  Other columns are ignored.
     """
@@ -168,10 +219,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = 5, p
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width = common["width"]
     usable = usable.where(F.size("vector") == width)
-    share = min(1.0, FIT_VECTORS / common["rows"])
-    sample = usable.where(F.pmod(F.xxhash64("vec_id", F.lit(3)), F.lit(1 << 20)) < int(share * (1 << 20)) + 1).select("vec_id", "vector").toArrow()
-    sample = sample.sort_by("vec_id")["vector"].combine_chunks()
+    sample = _sampled(usable, FIT_VECTORS / common["rows"], 3)["vector"].combine_chunks()
     weights = fit_router(_matrix(sample, width), parts) if len(sample) else np.zeros((width + 1, 1))
+    probes = _sampled(usable.where(is_query), PROBES / max(1, common["queries"]), 5)
+    visits = max(visits, needed_visits(usable, probes, weights, nearest, recall))
     place = lambda rows, visits: rows.mapInArrow(lambda batches: _place_batches(batches, weights, visits), "vec_id long, vector array<double>, parts array<int>")
     blocks = place(usable, 1).mapInArrow(_pack_batches, "part int, ids binary, vectors binary")
     groups = -(-max(1, common["queries"]) // QUERY_BLOCK)
