@@ -180,11 +180,21 @@ def test_lines_on_many_sites_go(spark):
     assert texts[20].split("\n") == ["own line number 20 of this page", "much text of its own " * 12 + "20", "Read more"]
     assert texts[7].split("\n")[3:] == []
     assert texts[6].split("\n")[3:] == ["shared by 7 sites in all"]
+    assert texts.pop(902) == ""
     for doc_id, text, _ in rows:
-        if doc_id is None or doc_id >= 100:
+        if doc_id in texts and (doc_id is None or doc_id >= 100):
             assert texts[doc_id] == text
 
 
+def test_short_pages_lose_boilerplate_and_copies_stay(spark):
+    """Most of each page is boilerplate; only the pages of the last site are copied."""
+    shared = "a long line of terms that every site shows below its pages\nand another one about its cookies"
+    own = [" ".join(f"w{site}x{i}" for i in range(8)) for site in range(12)]
+    rows = [(site, f"{own[site]}\n{shared}", f"site{site}") for site in range(12)] + [(50, f"{own[11]}\n{shared}", "site3")]
+    texts = {r.doc_id: r.text for r in remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert texts == {site: own[site] for site in range(11)} | {11: rows[11][1], 50: rows[11][1]}
+
+
 def test_pipeline_stages_take_what_is_left(spark, docs_of, tmp_path):
     rows = made_up_texts(300, 5)
     long = " ".join(f"w{i}" for i in range(80))

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm.near_duplicates import near_duplicates
+from wardlens.sources.storage import cut_lineage
+
 #: 2**10 registers: a standard error of about 3 %.  Estimates within five of these are counted exactly.
 SKETCH_BITS = 10
 NEAR = 0.16
@@ -38,19 +41,28 @@ def widespread_lines(docs: DataFrame, site: str = "source", least_sites: int = 8
     return spread.where(F.col("sites") > least_sites * (1 + NEAR)).select("line").union(exact.where(F.col("sites") >= least_sites).select("line"))
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """The ids of documents that have a near duplicate, as ``_copy``."""
+    dropped = near_duplicates(docs).where("not kept")
+    return dropped.select(F.explode(F.array("doc_id", "component_id")).alias("_copy")).distinct()
+
+
 def remove_widespread_lines(docs: DataFrame, site: str = "source", least_sites: int = 8, most_removed: float = 0.5) -> DataFrame:
     """Remove boilerplate lines from ``text``; all rows and other columns stay as they are.
 
-    A text of which more than ``most_removed`` would go (by characters) is a
-    copy of a document rather than a page with boilerplate, and is left whole
-    for duplicate removal.  Null and empty texts, rows without a ``doc_id`` and
+    A text of which more than ``most_removed`` would go (by characters) is left
+    whole for duplicate removal if it is a near duplicate of another text with
+    such lines: then the document was copied, not its boilerplate.  Null and empty texts, rows without a ``doc_id`` and
     lines of under 12 characters are left alone.  Rows that repeat a ``doc_id``
     are each cut by the lines that any of them has.
     """
     lines = docs.select(F.col("doc_id").alias("_doc"), F.explode(F.array_distinct(_line_keys(F.col("text").cast("string")))).alias("line"))
-    found = lines.join(widespread_lines(docs, site, least_sites), "line").groupBy("_doc").agg(F.collect_set("line").alias("_lines"))
+    found = cut_lineage(lines.join(widespread_lines(docs, site, least_sites), "line").groupBy("_doc").agg(F.collect_set("line").alias("_lines")))
+    copies = _copies(docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("_doc"), "left_semi"))
+    found = found.join(copies, F.col("_doc") == F.col("_copy"), "left")
     joined = docs.join(found, F.col("doc_id") == F.col("_doc"), "left")
     keep = lambda line: (F.length(F.trim(line)) < SHORTEST) | ~F.array_contains("_lines", F.xxhash64(F.trim(line)))
     rest = F.array_join(F.filter(F.split("text", "\n"), keep), "\n")
-    cut = F.when(F.col("_lines").isNotNull() & (F.length(rest) >= (1 - most_removed) * F.length("text")), rest).otherwise(F.col("text"))
+    boilerplate = F.col("_copy").isNull() | (F.length(rest) >= (1 - most_removed) * F.length("text"))
+    cut = F.when(F.col("_lines").isNotNull() & boilerplate, rest).otherwise(F.col("text"))
     return joined.withColumn("text", cut).select(*[F.col(f"`{name}`") for name in docs.columns])
