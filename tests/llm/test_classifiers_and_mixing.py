@@ -173,19 +173,27 @@ def test_lines_on_many_sites_go(spark):
         rows.append((200 + site, "a whole document that was copied\nto many sites as it is", f"site{site}"))
     rows += [(900, None, "site1"), (901, "", None), (None, "shared by 30 sites in all\n" + "long rest " * 9, "site2"), (902, "shared by 30 sites in all", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("line", F.lit(1)).repartition(4)
-    assert widespread_lines(docs).count() == 4 + 2
+    assert widespread_lines(docs).count() == 4 + 2 + 1
     cut = remove_widespread_lines(docs)
     assert cut.columns == docs.columns and cut.count() == len(rows)
     texts = {r.doc_id: r.text for r in cut.collect()}
-    assert texts[20].split("\n") == ["own line number 20 of this page", "much text of its own " * 12 + "20", "Read more"]
-    assert texts[7].split("\n")[3:] == []
-    assert texts[6].split("\n")[3:] == ["shared by 7 sites in all"]
+    assert texts[20].split("\n") == ["own line number 20 of this page", "much text of its own " * 12 + "20"]
+    assert texts[7].split("\n")[2:] == []
+    assert texts[6].split("\n")[2:] == ["shared by 7 sites in all"]
     assert texts.pop(902) == ""
     for doc_id, text, _ in rows:
         if doc_id in texts and (doc_id is None or doc_id >= 100):
             assert texts[doc_id] == text
 
 
+def test_short_lines_on_many_sites_go(spark):
+    """Lines of few characters count like others, blank ones between paragraphs stay."""
+    own = [" ".join(f"w{site}x{i}" for i in range(20)) for site in range(9)]
+    rows = [(site, f"{own[site]}\n\r\n\nRead more\r\n联系我们\n{'few sites' if site < 7 else 'end'}", f"site{site}") for site in range(9)]
+    texts = {r.doc_id: r.text for r in remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert texts == {site: f"{own[site]}\n\r\n\n{'few sites' if site < 7 else 'end'}" for site in range(9)}
+
+
 def test_short_pages_lose_boilerplate_and_copies_stay(spark):
     """Most of each page is boilerplate; only the pages of the last site are copied."""
     shared = "a long line of terms that every site shows below its pages\nand another one about its cookies"

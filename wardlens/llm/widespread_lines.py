@@ -18,13 +18,18 @@ from wardlens.sources.storage import cut_lineage
 SKETCH_BITS = 10
 NEAR = 0.16
 
-#: Lines with fewer characters are too short to be told apart from ordinary text.
-SHORTEST = 12
+#: White space around a line doesn't count.
+WHITE_SPACE = " \t\r\v\f"
+
+
+def _line_key(line: Column) -> Column:
+    """A hash for a line, null for a blank one."""
+    bare = F.btrim(line, F.lit(WHITE_SPACE))
+    return F.when(bare != "", F.xxhash64(bare))
 
 
 def _line_keys(text: Column) -> Column:
-    """A hash for each line of a text, null for short ones."""
-    return F.transform(F.split(text, "\n"), lambda line: F.when(F.length(F.trim(line)) >= SHORTEST, F.xxhash64(F.trim(line))))
+    return F.transform(F.split(text, "\n"), _line_key)
 
 
 def widespread_lines(docs: DataFrame, site: str = "source", least_sites: int = 8) -> DataFrame:
@@ -53,7 +58,7 @@ def remove_widespread_lines(docs: DataFrame, site: str = "source", least_sites:
     A text of which more than ``most_removed`` would go (by characters) is left
     whole for duplicate removal if it is a near duplicate of another text with
     such lines: then the document was copied, not its boilerplate.  Null and empty texts, rows without a ``doc_id`` and
-    lines of under 12 characters are left alone.  Rows that repeat a ``doc_id``
+    blank lines are left alone.  Rows that repeat a ``doc_id``
     are each cut by the lines that any of them has.
     """
     lines = docs.select(F.col("doc_id").alias("_doc"), F.explode(F.array_distinct(_line_keys(F.col("text").cast("string")))).alias("line"))
@@ -61,7 +66,7 @@ def remove_widespread_lines(docs: DataFrame, site: str = "source", least_sites:
     copies = _copies(docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("_doc"), "left_semi"))
     found = found.join(copies, F.col("_doc") == F.col("_copy"), "left")
     joined = docs.join(found, F.col("doc_id") == F.col("_doc"), "left")
-    keep = lambda line: (F.length(F.trim(line)) < SHORTEST) | ~F.array_contains("_lines", F.xxhash64(F.trim(line)))
+    keep = lambda line: F.coalesce(~F.array_contains("_lines", _line_key(line)), F.lit(True))
     rest = F.array_join(F.filter(F.split("text", "\n"), keep), "\n")
     boilerplate = F.col("_copy").isNull() | (F.length(rest) >= (1 - most_removed) * F.length("text"))
     cut = F.when(F.col("_lines").isNotNull() & boilerplate, rest).otherwise(F.col("text"))
