@@ -162,6 +162,16 @@ def test_mixture_lifts_small_sources(spark):
     assert mix_chances(docs.limit(0)).count() == 0
 
 
+def test_mixture_lifts_each_language_by_itself(spark):
+    """Rare languages, and documents without one, are weighted by their own size."""
+    rng = random.Random(9)
+    langs = ["en"] * 60 + ["de"] * 30 + ["da"] * 4 + ["pl"] * 4 + [None] * 2
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=40)), langs[i % 100], "s") for i in range(3000)]
+    found = mix_chances(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), power=0.7, keep=0.3).toPandas()
+    mean = {lang: group.chance.mean() for lang, group in found.groupby(found.lang.fillna("none"))}
+    assert mean["none"] > 1.1 * mean["da"] > 1.1 * 1.5 * mean["de"] > 1.1 * 1.5 * mean["en"]
+
+
 def test_lines_on_many_sites_go(spark):
     """Site counts around the threshold, a common line on few sites, and copies of a whole document."""
     rows = []

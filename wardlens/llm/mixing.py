@@ -1,13 +1,14 @@
 """Mixing a corpus to target shares of its sources, languages and topics.
 
 The tokens of each (source, language, topic) cell are raked by iterative
-proportional fitting until the shares of all three match their targets at once.
-Documents are then drawn with chances in proportion to their cell's factor.
+proportional fitting until the drawn tokens of all three match their targets at
+once.  Each pass fits the sources on the executors, where no chance may exceed 1,
+and then languages and topics by the sums over all sources.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,11 @@ from pyspark.sql import functions as F
 from wardlens.llm.textbytes import Block, find_words, hash_words, text_blocks
 from wardlens.sources.storage import cut_lineage
 
-#: Sources and languages are counted in so many hashed groups, so the cells that reach Spark's driver are bounded.
-SOURCE_GROUPS, LANGUAGE_GROUPS = 8192, 32
+#: Passes of the fit at most, before sources are looked at and with them, and how far the drawn tokens may be from a target, as a share of it.
+FIRST_PASSES, PASSES, CLOSE = 500, 20, 1e-3
+
+#: Cells whose chances are broadcast; more are joined by a shuffle.
+MOST_BROADCAST = 500_000
 
 #: Topics, hashed word counts that tell them apart, and documents that they are learned on.
 TOPICS, WORD_GROUPS, FIT_DOCUMENTS = 8, 256, 4000
@@ -79,26 +83,119 @@ def rake(tokens: np.ndarray, members: list[np.ndarray], targets: list[np.ndarray
     return factors
 
 
-def draw_chances(tokens: np.ndarray, factors: np.ndarray, keep: float) -> np.ndarray:
-    """Chances in proportion to the factors, none above 1, that keep a share of all tokens."""
-    low, high = 0.0, 1 / factors.min() if len(factors) else 1.0
+def draw_chances(tokens: np.ndarray, factors: np.ndarray, keep: float | np.ndarray, member: np.ndarray | None = None) -> np.ndarray:
+    """Chances in proportion to the factors, none above 1, that keep a share of all tokens.
+
+    With ``member``, the place of each cell in a margin, ``keep`` has a share for each place.
+    """
+    if not len(tokens):
+        return np.zeros(0)
+    member, keep = np.zeros(len(tokens), int) if member is None else member, np.atleast_1d(keep)
+    wanted = keep * np.bincount(member, tokens, len(keep))
+    low, high = np.zeros(len(keep)), np.zeros(len(keep))
+    np.maximum.at(high, member, 1 / factors)
     for _ in range(60):
         middle = (low + high) / 2
-        low, high = (middle, high) if (tokens * np.minimum(1, middle * factors)).sum() < keep * tokens.sum() else (low, middle)
-    return np.minimum(1, high * factors)
+        short = np.bincount(member, tokens * np.minimum(1, middle[member] * factors), len(keep)) < wanted
+        low, high = np.where(short, middle, low), np.where(short, high, middle)
+    return np.minimum(1, high[member] * factors)
+
+
+def group_chances(tokens: np.ndarray, power: float, keep: float) -> np.ndarray:
+    """The share of each group's tokens to draw, so that the drawn ones are in proportion to ``tokens ** power``.
+
+    A group that has fewer tokens than that is drawn whole, and the others make up for it.
+    """
+    return draw_chances(tokens, tokens ** (power - 1), keep)
+
+
+def fit_factors(draw: Callable[[np.ndarray], np.ndarray], factors: np.ndarray, members: list[np.ndarray], targets: list[np.ndarray], passes: int) -> np.ndarray:
+    """Raise and lower the factors until the tokens that ``draw`` gives for them meet the targets of all margins.
+
+    Bounded chances can make that impossible; so the factors with the smallest miss are returned.
+    """
+    least, best = np.inf, factors
+    for _ in range(passes):
+        drawn = draw(factors)
+        miss = max(np.abs(np.bincount(member, drawn) / target - 1).max() for member, target in zip(members, targets))
+        if miss < least:
+            least, best = miss, factors
+        if miss < CLOSE:
+            break
+        for member, target in zip(members, targets):
+            factors = factors * rake(drawn, [member], [target / target.sum()])
+        factors = np.clip(factors / np.median(factors), 1e-9, 1e9)
+    return best
+
 
+def _source_chances(batch: pa.RecordBatch, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The source row, cell, tokens and chance of each cell, where each source keeps its share."""
+    cells = batch["cells"].flatten()
+    member = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths().to_numpy())
+    cell, tokens = cells.field("cell").to_numpy(), cells.field("total").to_numpy().astype(float)
+    return member, cell, tokens, draw_chances(tokens, factors[cell], batch["keep"].to_numpy(), member)
 
-def tempered(tokens: np.ndarray, member: np.ndarray, power: float) -> np.ndarray:
-    """Target shares: the present ones raised to a power below 1, which lifts small ones."""
-    shares = np.bincount(member, tokens) ** power
-    return shares / shares.sum()
+
+def _drawn_batches(batches: Iterator[pa.RecordBatch], factors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The tokens that are drawn of each language and topic."""
+    drawn = np.zeros(len(factors))
+    for batch in batches:
+        if len(batch):
+            _, cell, tokens, chance = _source_chances(batch, factors)
+            drawn += np.bincount(cell, tokens * chance, len(factors))
+    found = np.flatnonzero(drawn)
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(drawn[found])], ["cell", "drawn"])
+
+
+def _chance_batches(batches: Iterator[pa.RecordBatch], factors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if len(batch):
+            member, cell, _, chance = _source_chances(batch, factors)
+            yield pa.RecordBatch.from_arrays([batch["source_key"].take(pa.array(member)), pa.array(cell), pa.array(chance)], ["source_key", "cell", "chance"])
+
+
+def _cell_chances(known: DataFrame, power: float, keep: float) -> DataFrame:
+    """``source_key``, ``lang_key``, ``topic`` and ``chance`` of all cells that have tokens."""
+    spark = known.sparkSession
+    cells = cut_lineage(known.where("tokens > 0").groupBy("source_key", "lang_key", "topic").agg(F.sum("tokens").alias("total")))
+    table = cells.groupBy("lang_key", "topic").agg(F.sum("total").alias("total")).toPandas().sort_values(["lang_key", "topic"])
+    if not len(table):
+        return cells.select("source_key", "lang_key", "topic", F.lit(0.0).alias("chance"))
+    table["cell"] = np.arange(len(table))
+    numbers = F.broadcast(spark.createDataFrame(table[["lang_key", "topic", "cell"]], "lang_key string, topic int, cell long"))
+
+    # Sources of equal size have equal targets, and there are few different sizes.
+    sources = cells.groupBy("source_key").agg(F.sum("total").alias("size"))
+    sizes = sources.groupBy("size").agg(F.count("*").alias("sources")).toPandas().sort_values("size")
+    size = sizes["size"].to_numpy(float)
+    scale = float((draw_chances(size * sizes["sources"].to_numpy(), size ** (power - 1), keep) / size ** (power - 1)).max())
+    rows = cells.join(numbers, ["lang_key", "topic"]).groupBy("source_key").agg(F.sum("total").alias("size"), F.collect_list(F.struct("cell", "total")).alias("cells"))
+    rows = cut_lineage(rows.select("source_key", "cells", F.least(F.lit(1.0), scale * F.pow("size", F.lit(power - 1.0))).alias("keep")))
+
+    tokens = table["total"].to_numpy(float)
+    members = [np.unique(table[key], return_inverse=True)[1] for key in ("lang_key", "topic")]
+    totals = [np.bincount(member, tokens) for member in members]
+    targets = [total * group_chances(total, power, keep) for total in totals]
+
+    def drawn_of_sources(factors: np.ndarray) -> np.ndarray:
+        found = rows.mapInArrow(lambda batches: _drawn_batches(batches, factors), "cell long, drawn double").toArrow()
+        return np.bincount(found["cell"].to_numpy(), found["drawn"].to_numpy(), len(table))
+
+    factors = fit_factors(lambda factors: tokens * draw_chances(tokens, factors, keep), np.ones(len(table)), members, targets, FIRST_PASSES)
+    factors = fit_factors(drawn_of_sources, factors, members, targets, PASSES)
+    chances = rows.mapInArrow(lambda batches: _chance_batches(batches, factors), "source_key string, cell long, chance double")
+    chances = chances.join(numbers, "cell").drop("cell")
+    return F.broadcast(chances) if cells.count() <= MOST_BROADCAST else chances
 
 
 def mix_chances(docs: DataFrame, power: float = 0.8, keep: float = 0.8) -> DataFrame:
     """Give each document its topic, tokens and chance of being drawn, and draw.
 
     Target shares of sources, languages and topics are their present shares of
-    tokens to the given power; about ``keep`` of all tokens are drawn.  Returns
+    tokens to the given power; about ``keep`` of all tokens are drawn.  Nothing
+    is drawn twice, so a group with fewer tokens than its target is drawn whole
+    and the others share the rest.  Where the targets of languages and topics
+    can't all be met at once, each is missed by a little.  Returns
     one row per input row: ``doc_id``, ``source``, ``lang``, ``topic``,
     ``tokens``, ``chance`` and ``drawn``.
 
@@ -113,22 +210,13 @@ def mix_chances(docs: DataFrame, power: float = 0.8, keep: float = 0.8) -> DataF
     centres = fit_topics(sample.sort_by("doc_id")["text"].combine_chunks())
     schema = "doc_id long, source string, lang string, topic int, tokens long"
     known = cut_lineage(rows.mapInArrow(lambda batches: _topic_batches(batches, centres), schema))
-    group = lambda name, groups: F.pmod(F.xxhash64(F.coalesce(name, F.lit(""))), F.lit(groups)).cast("int")
-    known = known.withColumn("source_group", group("source", SOURCE_GROUPS)).withColumn("lang_group", group("lang", LANGUAGE_GROUPS))
-    keys = ["source_group", "lang_group", "topic"]
-    cells = known.where("tokens > 0").groupBy(*keys).agg(F.sum("tokens").alias("total")).toPandas().sort_values(keys)
-    if len(cells):
-        tokens = cells["total"].to_numpy(float)
-        members = [np.unique(cells[key], return_inverse=True)[1] for key in keys]
-        factors = rake(tokens, members, [tempered(tokens, member, power) for member in members])
-        cells["chance"] = draw_chances(tokens, factors, keep)
-    else:
-        cells["chance"] = 0.0
-    chances = docs.sparkSession.createDataFrame(cells[[*keys, "chance"]], "source_group int, lang_group int, topic int, chance double")
+    key = lambda name: F.coalesce(F.concat(F.lit("="), name), F.lit("")).alias(f"{name}_key")
+    known = known.select("*", key("source"), key("lang"))
+    chances = _cell_chances(known, power, keep)
     luck = F.shiftrightunsigned(F.xxhash64("doc_id", "tokens", F.lit(41)), 11) / float(1 << 53)
     chance = F.when(F.col("tokens") > 0, F.coalesce("chance", F.lit(0.0))).otherwise(0.0)
     return (
-        known.join(F.broadcast(chances), keys, "left")
+        known.join(chances, ["source_key", "lang_key", "topic"], "left")
         .select("doc_id", "source", "lang", "topic", "tokens", chance.alias("chance"))
         .withColumn("drawn", luck < F.col("chance"))
     )
