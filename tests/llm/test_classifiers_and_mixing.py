@@ -172,6 +172,26 @@ def test_mixture_lifts_each_language_by_itself(spark):
     assert mean["none"] > 1.1 * mean["da"] > 1.1 * 1.5 * mean["de"] > 1.1 * 1.5 * mean["en"]
 
 
+def test_drawn_tokens_meet_the_targets(spark):
+    """Some sources are too small for their target and are drawn whole; all others reach it."""
+    rng = random.Random(10)
+    rows = []
+    for i in range(4000):
+        source = f"small{i % 200 // 10}" if i % 10 == 0 else rng.choice(["hot", "hot", "warm", "mild"])
+        rows.append((i, " ".join(rng.choices("abcdefgh", k=40)), "en" if rng.random() < (0.9 if source == "hot" else 0.5) else "fr", source))
+    found = mix_chances(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), power=0.6, keep=0.6).toPandas()
+    found["expected"] = found.tokens * found.chance
+    assert found.chance.max() <= 1
+    for margin in ("source", "lang", "topic"):
+        sums = found.groupby(margin)[["tokens", "expected"]].sum()
+        low, high = 0.0, 1e9
+        for _ in range(200):
+            scale = (low + high) / 2
+            target = np.minimum(sums.tokens, scale * sums.tokens**0.6)
+            low, high = (scale, high) if target.sum() < 0.6 * sums.tokens.sum() else (low, scale)
+        assert np.allclose(sums.expected, target, rtol=0.01), margin
+
+
 def test_lines_on_many_sites_go(spark):
     """Site counts around the threshold, a common line on few sites, and copies of a whole document."""
     rows = []
