@@ -4,12 +4,13 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from wardlens.llm.components import connected_components
 from wardlens.llm.exact_duplicates import chunk_borders, exact_duplicates
 from wardlens.llm.near_duplicates import near_duplicates
-from wardlens.llm.repeated_spans import remove_repeated_spans
+from wardlens.llm.repeated_spans import _path_batches, remove_repeated_spans
 
 SPACE = re.compile("[\x20\x09-\x0d]+")
 
@@ -69,6 +70,14 @@ def test_repeated_spans_of_odd_rows(docs_of):
     assert remove_repeated_spans(docs_of([])).count() == 0
 
 
+def test_windows_repeat_only_if_their_whole_hashes_agree():
+    """Made-up hashes of one anchor: the second differs from the first in its last byte, the third equals the first."""
+    hashes = [bytes(8), bytes(7) + b"\1", bytes(8)]
+    numbers = [pa.array([5] * 3, pa.int64()), pa.array([1, 2, 3], pa.int64()), pa.array([0] * 3, pa.int32()), pa.array([0] * 3, pa.int32())]
+    pieces = pa.RecordBatch.from_arrays([*numbers, pa.array(hashes, pa.binary())], ["anchor", "doc_id", "start", "lead", "edges"])
+    assert [doc_id for batch in _path_batches(iter([pieces])) for doc_id in batch["doc_id"].to_pylist()] == [3]
+
+
 def test_exact_duplicates_equal_grouping_by_text(docs_of):
     rows = odd_texts() + [(500, "x" * 200_000), (501, "x " * 200_000), (502, None)]
     groups = {}

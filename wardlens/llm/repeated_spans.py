@@ -23,8 +23,8 @@ from wardlens.llm.textbytes import find_words, hash_windows, hash_words, mix, te
 #: Words of an anchor.
 ANCHOR = 6
 
-#: Bytes kept of an edge's hash; the 8 bytes of the anchor's hash must agree as well.
-EDGE_BYTES = 5
+#: Bytes of an edge's hash; the 8 bytes of the anchor's hash must agree as well.
+EDGE_BYTES = 8
 
 _PIECES = "anchor long, doc_id long, start int, lead int, edges binary"
 _PATHS = "doc_id long, start int, edges int"
@@ -49,7 +49,7 @@ def _piece_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
             new[1:] = (np.diff(nearest[whole]) != 0) | (np.diff(whole) != 1)
             firsts = np.flatnonzero(new)
             starts, row = whole[firsts], rows[whole[firsts]]
-            packed = np.ascontiguousarray(edges[whole]).view(np.uint8).reshape(-1, 8)[:, :EDGE_BYTES].tobytes()
+            packed = edges[whole].tobytes()
             borders = pa.array(np.append(firsts, len(whole)) * EDGE_BYTES, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -84,12 +84,11 @@ def _path_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows = np.flatnonzero(shared)
         column = batch["edges"].take(pa.array(rows))
         sizes = np.diff(np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(rows) + 1]) // EDGE_BYTES
-        edges = np.zeros((int(sizes.sum()), 8), np.uint8)
-        edges[:, :EDGE_BYTES] = np.frombuffer(column.buffers()[2], np.uint8)[: edges.shape[0] * EDGE_BYTES].reshape(-1, EDGE_BYTES)
+        edges = np.frombuffer(column.buffers()[2], np.uint64, int(sizes.sum()))
         place = np.arange(len(edges)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         # An edge is known by its anchor, the anchor's place in it and its hash.
         ahead = (np.repeat(lead[rows], sizes) - place).astype(np.uint64)
-        keys = mix(np.repeat(anchor[rows].view(np.uint64), sizes) + ahead) ^ mix(edges.view(np.uint64).ravel() * np.uint64(2) + np.uint64(1))
+        keys = mix(np.repeat(anchor[rows].view(np.uint64), sizes) + ahead) ^ mix(edges * np.uint64(3) + np.uint64(1))
         docs, starts = np.repeat(doc[rows], sizes), np.repeat(start[rows], sizes) + place
         if anchor[0] != held_anchor:
             held = tuple(column[:0] for column in held)
