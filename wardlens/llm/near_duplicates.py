@@ -9,9 +9,11 @@ Texts with equal sets are one class from the start.  In a bucket, classes are
 compared with pivots instead of with each other.  Small buckets go on until
 every class has met every pivot that it isn't already connected to.  The
 members of a large bucket that still has several components, such as thousands
-of copies that were altered in different places, are dealt anew by much longer
-bands, which only very similar sets share.  So work grows with the number of
-documents, not with the square of a group.
+of copies that were altered in different places, are dealt anew by how they
+differ from the bucket's first pivot.  Two similar sets, one of which isn't
+similar to the pivot, always share some of these differences, so no link is
+lost, and copies altered in different places never meet.  So work grows with
+the number of documents, not with the square of a group.
 """
 
 from __future__ import annotations
@@ -32,9 +34,8 @@ from wardlens.sources.storage import cut_lineage
 PERMUTATIONS = 40
 BANDS = PERMUTATIONS // 2
 
-#: Values of a long band, and how many of them sets at the least similarity are expected to share.
-#: Such sets miss all of them with a chance of e**-16.
-LONG_BAND, EXPECTED_SHARED = 16, 16
+#: How often the members of crowded buckets are dealt anew before their buckets are compared to the end.
+DEALS = 3
 
 #: How many times more pivots each further pass takes.
 MORE_PIVOTS = 8
@@ -98,15 +99,40 @@ def _set_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["class_id", "shingles"])
 
 
-def _long_band_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    count = int(np.ceil(EXPECTED_SHARED / (percent / 100) ** LONG_BAND))
-    permutations = factors(count * LONG_BAND // 2, 12)[:, None]
+def differences(members: np.ndarray, pivot: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The shingles that only one of two sets has, and how many of them to probe others with.
+
+    Shingles that the pivot lacks come first, as fewer others have them.  Call
+    A and B similar sets, B not similar to the pivot P, and X and Y the
+    differences of A and B from P.  Then A and B differ in at most
+    c * (|A| + |B|) shingles and B and P in more than c * (|B| + |P|), with
+    c = (100 - percent) / (100 + percent).  So X and Y share more than
+    (|X| + c * (|P| - |A|)) / 2 shingles, and all but that many of X include one of them.
+    """
+    added = np.setdiff1d(members, pivot, assume_unique=True)
+    missing = np.setdiff1d(pivot, members, assume_unique=True)
+    count = len(added) + len(missing)
+    shared = (count * (100 + percent) + (100 - percent) * (len(pivot) - len(members))) // (2 * (100 + percent))
+    return np.concatenate([added, missing]), count - shared
+
+
+def _difference_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Each class's buckets by its differences from the pivot, those that it probes first.
+
+    Classes that are connected with the pivot only probe.
+    """
     for batch in batches:
-        bands = [signature_bands(np.frombuffer(s.as_buffer(), np.uint64), permutations, count) for s in batch["shingles"]]
-        flat = np.concatenate([np.zeros(0, np.uint64), *bands]).view(np.int64)
-        column = list_array(flat, np.arange(len(batch) + 1) * count, pa.int64())
-        sizes = pa.array([len(s.as_buffer()) // 8 for s in batch["shingles"]], pa.int64())
-        yield pa.RecordBatch.from_arrays([batch["class_id"], sizes, column], ["class_id", "n_shingles", "bands"])
+        buckets, probes, sizes = [np.zeros(0, np.uint64)], [], []
+        for own, other, pivot, apart in zip(batch["shingles"], batch["pivot_shingles"], batch["pivot"].to_pylist(), batch["apart"].to_pylist()):
+            own, other = (np.frombuffer(side.as_buffer(), np.uint64) for side in (own, other))
+            found, probing = differences(own, other, percent)
+            buckets.append(mix((found if apart else found[:probing]) ^ mix(np.array([pivot], np.int64).view(np.uint64))))
+            probes.append(probing)
+            sizes.append(len(own))
+        offsets = np.cumsum([len(x) for x in buckets])
+        columns = [batch["class_id"], pa.array(sizes, pa.int64()), pa.array(probes, pa.int32())]
+        columns.append(list_array(np.concatenate(buckets).view(np.int64), offsets, pa.int64()))
+        yield pa.RecordBatch.from_arrays(columns, ["class_id", "n_shingles", "probes", "buckets"])
 
 
 def _compare_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -148,26 +174,50 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
 
 def _linked_classes(rows: DataFrame, classes: DataFrame, percent: int, size: int) -> DataFrame:
     """``node`` and ``component`` of the classes that are linked with a smaller one."""
-    members = _shared_buckets(classes)
+    members = _shared_buckets(classes.select("class_id", "n_shingles", F.explode("bands").alias("bucket"), F.lit(True).alias("probe")))
     wanted = members.select(F.col("class_id").alias("doc_id")).distinct()
     texts = rows.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = cut_lineage(texts.mapInArrow(lambda batches: _set_batches(batches, size), "class_id long, shingles binary"))
     stars, crowded = _compare_buckets(members, sets, None, percent, 1, MORE_PIVOTS)
-    if crowded is not None:
-        schema = "class_id long, n_shingles long, bands array<long>"
-        again = sets.join(crowded, "class_id", "left_semi").mapInArrow(lambda batches: _long_band_batches(batches, percent), schema)
-        stars, _ = _compare_buckets(_shared_buckets(again), sets, stars, percent, MORE_PIVOTS, None)
+    for deal in range(DEALS):
+        if crowded is None:
+            break
+        dealt = _deal_by_differences(crowded, sets, percent)
+        stars, crowded = _compare_buckets(dealt, sets, stars, percent, 1, MORE_PIVOTS if deal < DEALS - 1 else None)
     return stars
 
 
-def _shared_buckets(classes: DataFrame) -> DataFrame:
-    """The classes of each bucket that has several, with the number of their companions in all buckets.
+def _deal_by_differences(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """New buckets for the members of crowded ones; similar classes of different components still share one."""
+    order = F.struct("companions", (-F.col("class_id")).alias("first"))
+    pivots = crowded.groupBy("bucket").agg(F.max_by(F.struct(F.col("class_id").alias("pivot"), F.col("component").alias("centre")), order).alias("top"))
+    pairs = crowded.join(pivots.select("bucket", "top.*"), "bucket").where("class_id != pivot")
+    pairs = cut_lineage(pairs.select("class_id", "pivot", (F.col("component") != F.col("centre")).alias("apart")).distinct())
+    wanted = _sets_of(pairs, "class_id", "pivot", sets)
+    compared = pairs.join(wanted, "class_id").join(wanted.toDF("pivot", "pivot_shingles"), "pivot")
+    schema = "class_id long, n_shingles long, probes int, buckets array<long>"
+    dealt = compared.select("class_id", "pivot", "apart", "shingles", "pivot_shingles").mapInArrow(
+        lambda batches: _difference_batches(batches, percent), schema
+    )
+    places = dealt.select("class_id", "n_shingles", "probes", F.posexplode("buckets").alias("place", "bucket"))
+    return _shared_buckets(places.select("class_id", "n_shingles", "bucket", (F.col("place") < F.col("probes")).alias("probe")))
+
+
+def _sets_of(pairs: DataFrame, a: str, b: str, sets: DataFrame) -> DataFrame:
+    """The sets that pairs name; all of them if the pairs are too many to broadcast."""
+    if pairs.count() > MOST_BROADCAST:
+        return sets
+    named = pairs.select(F.col(a).alias("class_id")).union(pairs.select(b)).distinct()
+    return sets.join(F.broadcast(named), "class_id", "left_semi")
+
+
+def _shared_buckets(places: DataFrame) -> DataFrame:
+    """The classes of each bucket that has several and a probe, with the number of their companions in all buckets.
 
     An original has more companions than its altered copies, so it makes the better pivot.
     """
-    members = classes.select("class_id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = cut_lineage(members.join(shared, "bucket"))
+    shared = places.groupBy("bucket").agg(F.count("*").alias("members"), F.max("probe").alias("probed")).where("members > 1 and probed")
+    members = cut_lineage(places.drop("probe").join(shared.drop("probed"), "bucket"))
     companions = members.groupBy("class_id").agg(F.sum("members").alias("companions"))
     return cut_lineage(members.join(companions, "class_id"))
 
@@ -177,7 +227,7 @@ def _compare_buckets(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Compare the classes of each bucket with its first ``pivots`` and connect those that are similar, then with more.
 
-    Returns the components so far, and the classes of buckets that still have
+    Returns the components so far, and the members of buckets that still have
     several components after ``most_pivots`` pivots, or None.
     """
     order = Window.partitionBy("bucket").orderBy(F.desc("companions"), "class_id")
@@ -193,12 +243,8 @@ def _compare_buckets(
             .select(F.least("class_id", "b").alias("a"), F.greatest("class_id", "b").alias("b"))
             .distinct()
         )
-        count = pairs.count()
-        if count or stars is None:
-            compared = sets
-            if count <= MOST_BROADCAST:
-                named = pairs.select(F.col("a").alias("class_id")).union(pairs.select("b")).distinct()
-                compared = sets.join(F.broadcast(named), "class_id", "left_semi")
+        if stars is None or not pairs.isEmpty():
+            compared = _sets_of(pairs, "a", "b", sets)
             compared = pairs.join(compared.toDF("a", "left"), "a").join(compared.toDF("b", "right"), "b").select("a", "b", "left", "right")
             similar = compared.mapInArrow(lambda batches: _compare_batches(batches, percent), "a long, b long")
             stars = connected_components(similar if stars is None else similar.union(stars.toDF("a", "b")))
@@ -207,7 +253,7 @@ def _compare_buckets(
         if placed.isEmpty():
             return stars, None
         if most_pivots is not None and done >= most_pivots:
-            return stars, placed.select("class_id").distinct()
+            return stars, placed
 
 
 def _apart(members: DataFrame, stars: DataFrame) -> DataFrame:
