@@ -10,10 +10,11 @@ compared with pivots instead of with each other.  Small buckets go on until
 every class has met every pivot that it isn't already connected to.  The
 members of a large bucket that still has several components, such as thousands
 of copies that were altered in different places, are dealt anew by how they
-differ from the bucket's first pivot.  Two similar sets, one of which isn't
-similar to the pivot, always share some of these differences, so no link is
-lost, and copies altered in different places never meet.  So work grows with
-the number of documents, not with the square of a group.
+differ from one pivot.  Two similar sets, one of which isn't similar to the
+pivot, always share some of these differences, so no link is lost, and copies
+altered in different places never meet.  Members that even then share a large
+bucket are dealt by much longer bands, which only very similar sets share.  So
+work grows with the number of documents, not with the square of a group.
 """
 
 from __future__ import annotations
@@ -34,11 +35,12 @@ from wardlens.sources.storage import cut_lineage
 PERMUTATIONS = 40
 BANDS = PERMUTATIONS // 2
 
-#: How often the members of crowded buckets are dealt anew before their buckets are compared to the end.
-DEALS = 3
+#: Values of a long band, and how many of them sets at the least similarity are expected to share.
+#: Such sets miss all of them with a chance of e**-16.
+LONG_BAND, EXPECTED_SHARED = 16, 16
 
-#: How many times more pivots each further pass takes.
-MORE_PIVOTS = 8
+#: Pivots that the members of a bucket are compared with before it counts as crowded.
+PIVOTS = 8
 
 #: Pairs whose ids are broadcast to pick the sets to compare; more are joined by a shuffle.
 MOST_BROADCAST = 500_000
@@ -99,40 +101,56 @@ def _set_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["class_id", "shingles"])
 
 
-def differences(members: np.ndarray, pivot: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The shingles that only one of two sets has, and how many of them to probe others with.
+def probes_needed(differing: int, members: int, pivot: int, percent: int) -> int:
+    """How many differences of a set from a pivot surely include one that a similar set has too.
 
-    Shingles that the pivot lacks come first, as fewer others have them.  Call
-    A and B similar sets, B not similar to the pivot P, and X and Y the
+    Call A and B similar sets, B not similar to the pivot P, and X and Y the
     differences of A and B from P.  Then A and B differ in at most
     c * (|A| + |B|) shingles and B and P in more than c * (|B| + |P|), with
     c = (100 - percent) / (100 + percent).  So X and Y share more than
-    (|X| + c * (|P| - |A|)) / 2 shingles, and all but that many of X include one of them.
+    (|X| + c * (|P| - |A|)) / 2 shingles, and all but that many of X, whichever they are, include one of them.
     """
-    added = np.setdiff1d(members, pivot, assume_unique=True)
-    missing = np.setdiff1d(pivot, members, assume_unique=True)
-    count = len(added) + len(missing)
-    shared = (count * (100 + percent) + (100 - percent) * (len(pivot) - len(members))) // (2 * (100 + percent))
-    return np.concatenate([added, missing]), count - shared
+    return differing - (differing * (100 + percent) + (100 - percent) * (pivot - members)) // (2 * (100 + percent))
 
 
 def _difference_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Each class's buckets by its differences from the pivot, those that it probes first.
+    """Whether each class is similar to its pivot, and its differences from it as buckets, with the number to probe.
 
-    Classes that are connected with the pivot only probe.
+    Differences that few others in the batch have make the best probes, so they come first.
+    Only classes that are neither similar to the pivot nor connected with it can be found by any difference.
     """
     for batch in batches:
-        buckets, probes, sizes = [np.zeros(0, np.uint64)], [], []
-        for own, other, pivot, apart in zip(batch["shingles"], batch["pivot_shingles"], batch["pivot"].to_pylist(), batch["apart"].to_pylist()):
+        found, probes, sizes, similar = [], [], [], []
+        known = batch["known"].to_pylist()
+        for own, other, pivot in zip(batch["shingles"], batch["pivot_shingles"], batch["pivot"].to_pylist()):
             own, other = (np.frombuffer(side.as_buffer(), np.uint64) for side in (own, other))
-            found, probing = differences(own, other, percent)
-            buckets.append(mix((found if apart else found[:probing]) ^ mix(np.array([pivot], np.int64).view(np.uint64))))
-            probes.append(probing)
+            differing = np.setxor1d(own, other, assume_unique=True)
+            both = (len(own) + len(other) - len(differing)) // 2
+            similar.append(100 * both >= percent * (both + len(differing)))
+            found.append(mix(differing ^ mix(np.array([pivot], np.int64).view(np.uint64))))
+            probes.append(probes_needed(len(differing), len(own), len(other), percent))
             sizes.append(len(own))
-        offsets = np.cumsum([len(x) for x in buckets])
-        columns = [batch["class_id"], pa.array(sizes, pa.int64()), pa.array(probes, pa.int32())]
-        columns.append(list_array(np.concatenate(buckets).view(np.int64), offsets, pa.int64()))
-        yield pa.RecordBatch.from_arrays(columns, ["class_id", "n_shingles", "probes", "buckets"])
+        _, place, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_inverse=True, return_counts=True)
+        times = np.split(times[place], np.cumsum([len(x) for x in found]))
+        found = [each[np.argsort(count, kind="stable")] for each, count in zip(found, times)]
+        offsets = np.cumsum([0, *map(len, found)])
+        differences = list_array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64), offsets, pa.int64())
+        linked = [near and not before for near, before in zip(similar, known)]
+        open_to_all = [not near and not before for near, before in zip(similar, known)]
+        columns = [batch["class_id"], batch["pivot"], pa.array(linked, pa.bool_()), pa.array(open_to_all, pa.bool_())]
+        columns += [pa.array(sizes, pa.int64()), pa.array(probes, pa.int32()), differences]
+        yield pa.RecordBatch.from_arrays(columns, ["class_id", "pivot", "linked", "indexed", "n_shingles", "probes", "differences"])
+
+
+def _long_band_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    count = int(np.ceil(EXPECTED_SHARED / (percent / 100) ** LONG_BAND))
+    permutations = factors(count * LONG_BAND // 2, 12)[:, None]
+    for batch in batches:
+        bands = [signature_bands(np.frombuffer(s.as_buffer(), np.uint64), permutations, count) for s in batch["shingles"]]
+        flat = np.concatenate([np.zeros(0, np.uint64), *bands]).view(np.int64)
+        column = list_array(flat, np.arange(len(batch) + 1) * count, pa.int64())
+        sizes = pa.array([len(s.as_buffer()) // 8 for s in batch["shingles"]], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch["class_id"], sizes, column], ["class_id", "n_shingles", "bands"])
 
 
 def _compare_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -174,33 +192,65 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
 
 def _linked_classes(rows: DataFrame, classes: DataFrame, percent: int, size: int) -> DataFrame:
     """``node`` and ``component`` of the classes that are linked with a smaller one."""
-    members = _shared_buckets(classes.select("class_id", "n_shingles", F.explode("bands").alias("bucket"), F.lit(True).alias("probe")))
+    members = _shared_buckets(_banded(classes))
     wanted = members.select(F.col("class_id").alias("doc_id")).distinct()
     texts = rows.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = cut_lineage(texts.mapInArrow(lambda batches: _set_batches(batches, size), "class_id long, shingles binary"))
-    stars, crowded = _compare_buckets(members, sets, None, percent, 1, MORE_PIVOTS)
-    for deal in range(DEALS):
-        if crowded is None:
-            break
-        dealt = _deal_by_differences(crowded, sets, percent)
-        stars, crowded = _compare_buckets(dealt, sets, stars, percent, 1, MORE_PIVOTS if deal < DEALS - 1 else None)
-    return stars
-
-
-def _deal_by_differences(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """New buckets for the members of crowded ones; similar classes of different components still share one."""
-    order = F.struct("companions", (-F.col("class_id")).alias("first"))
-    pivots = crowded.groupBy("bucket").agg(F.max_by(F.struct(F.col("class_id").alias("pivot"), F.col("component").alias("centre")), order).alias("top"))
-    pairs = crowded.join(pivots.select("bucket", "top.*"), "bucket").where("class_id != pivot")
-    pairs = cut_lineage(pairs.select("class_id", "pivot", (F.col("component") != F.col("centre")).alias("apart")).distinct())
+    stars, crowded = _compare_buckets(members, sets, None, percent)
+    if crowded is None:
+        return stars
+    stars, members = _deal_by_differences(crowded, sets, stars, percent)
+    stars, crowded = _compare_buckets(members, sets, stars, percent, PIVOTS)
+    if crowded is None:
+        return stars
+    schema = "class_id long, n_shingles long, bands array<long>"
+    left = cut_lineage(crowded.select("class_id").distinct())
+    again = sets.join(left, "class_id", "left_semi").mapInArrow(lambda batches: _long_band_batches(batches, percent), schema)
+    return _compare_buckets(_shared_buckets(_banded(again)), sets, stars, percent, PIVOTS, to_the_end=True)[0]
+
+
+def _banded(classes: DataFrame) -> DataFrame:
+    """A row for each band of each class."""
+    return classes.select("class_id", "n_shingles", F.explode("bands").alias("bucket"), F.lit(True).alias("probe"))
+
+
+def _deal_by_differences(crowded: DataFrame, sets: DataFrame, stars: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Compare the members of crowded buckets with one more pivot, and list how they differ from it.
+
+    Buckets with common members take the same pivot, if one has more companions
+    than the others: the original of a family of copies.  Returns the
+    components so far, and the differences as buckets to deal the members to.
+    """
+    first = F.struct("companions", (-F.col("class_id")).alias("order"), F.col("component").alias("centre"))
+    tops = crowded.groupBy("bucket").agg(F.max(first).alias("top"))
+    best = crowded.join(tops, "bucket").groupBy("class_id").agg(F.max("top").alias("top"))
+    tops = crowded.join(best, "class_id").groupBy("bucket").agg(F.max("top").alias("top"))
+    pairs = crowded.join(tops, "bucket").select("class_id", (-F.col("top.order")).alias("pivot"), (F.col("component") == F.col("top.centre")).alias("known"))
+    pairs = cut_lineage(pairs.where("class_id != pivot").distinct())
     wanted = _sets_of(pairs, "class_id", "pivot", sets)
     compared = pairs.join(wanted, "class_id").join(wanted.toDF("pivot", "pivot_shingles"), "pivot")
-    schema = "class_id long, n_shingles long, probes int, buckets array<long>"
-    dealt = compared.select("class_id", "pivot", "apart", "shingles", "pivot_shingles").mapInArrow(
-        lambda batches: _difference_batches(batches, percent), schema
-    )
-    places = dealt.select("class_id", "n_shingles", "probes", F.posexplode("buckets").alias("place", "bucket"))
-    return _shared_buckets(places.select("class_id", "n_shingles", "bucket", (F.col("place") < F.col("probes")).alias("probe")))
+    schema = "class_id long, pivot long, linked boolean, indexed boolean, n_shingles long, probes int, differences array<long>"
+    columns = ["class_id", "pivot", "known", "shingles", "pivot_shingles"]
+    dealt = cut_lineage(compared.select(*columns).mapInArrow(lambda batches: _difference_batches(batches, percent), schema))
+    stars = _with_links(stars, dealt.where("linked").select("class_id", "pivot"))
+    places = dealt.select("class_id", "n_shingles", "indexed", "probes", F.posexplode("differences").alias("place", "bucket"))
+    probe = F.col("place") < F.col("probes")
+    return stars, _shared_buckets(places.where(probe | F.col("indexed")).select("class_id", "n_shingles", "bucket", probe.alias("probe")))
+
+
+def _compare_pairs(pairs: DataFrame, sets: DataFrame, stars: DataFrame | None, percent: int) -> DataFrame:
+    """The components after linking those pairs ``a`` and ``b`` that are similar."""
+    if stars is not None and pairs.isEmpty():
+        return stars
+    compared = _sets_of(pairs, "a", "b", sets)
+    compared = pairs.join(compared.toDF("a", "left"), "a").join(compared.toDF("b", "right"), "b").select("a", "b", "left", "right")
+    links = cut_lineage(compared.mapInArrow(lambda batches: _compare_batches(batches, percent), "a long, b long"))
+    return connected_components(links) if stars is None else _with_links(stars, links)
+
+
+def _with_links(stars: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links."""
+    return stars if links.isEmpty() else connected_components(links.toDF("a", "b").union(stars.toDF("a", "b")))
 
 
 def _sets_of(pairs: DataFrame, a: str, b: str, sets: DataFrame) -> DataFrame:
@@ -223,37 +273,33 @@ def _shared_buckets(places: DataFrame) -> DataFrame:
 
 
 def _compare_buckets(
-    members: DataFrame, sets: DataFrame, stars: DataFrame | None, percent: int, pivots: int, most_pivots: int | None
+    members: DataFrame, sets: DataFrame, stars: DataFrame | None, percent: int, pivots: int = 1, to_the_end: bool = False
 ) -> tuple[DataFrame, DataFrame | None]:
     """Compare the classes of each bucket with its first ``pivots`` and connect those that are similar, then with more.
 
     Returns the components so far, and the members of buckets that still have
-    several components after ``most_pivots`` pivots, or None.
+    several components after ``PIVOTS`` of them, or None.  ``to_the_end`` goes on until none is left.
     """
     order = Window.partitionBy("bucket").orderBy(F.desc("companions"), "class_id")
     done = 0
     placed = _apart(members, stars) if stars is not None else members.withColumn("component", F.col("class_id"))
-    while True:
+    while to_the_end or done < PIVOTS:
+        if stars is not None and placed.isEmpty():
+            return stars, None
         chosen = placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots).where(F.col("place") > done)
         chosen = chosen.select("bucket", F.col("class_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("component_b"))
-        pairs = cut_lineage(
+        pairs = (
             placed.join(chosen, "bucket")
             .where("component != component_b")
             .where(100 * F.least("n_shingles", "n_b") >= percent * F.greatest("n_shingles", "n_b"))
             .select(F.least("class_id", "b").alias("a"), F.greatest("class_id", "b").alias("b"))
             .distinct()
         )
-        if stars is None or not pairs.isEmpty():
-            compared = _sets_of(pairs, "a", "b", sets)
-            compared = pairs.join(compared.toDF("a", "left"), "a").join(compared.toDF("b", "right"), "b").select("a", "b", "left", "right")
-            similar = compared.mapInArrow(lambda batches: _compare_batches(batches, percent), "a long, b long")
-            stars = connected_components(similar if stars is None else similar.union(stars.toDF("a", "b")))
-        done, pivots = pivots, pivots * MORE_PIVOTS
-        placed = _apart(members.where(F.col("members") > done), stars)
-        if placed.isEmpty():
-            return stars, None
-        if most_pivots is not None and done >= most_pivots:
-            return stars, placed
+        before, stars = stars, _compare_pairs(cut_lineage(pairs), sets, stars, percent)
+        done, pivots = pivots, pivots * PIVOTS
+        members = members.where(F.col("members") > done)
+        placed = placed.where(F.col("members") > done) if stars is before else _apart(members, stars)
+    return stars, None if placed.isEmpty() else placed
 
 
 def _apart(members: DataFrame, stars: DataFrame) -> DataFrame:
