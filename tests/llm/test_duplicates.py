@@ -9,7 +9,7 @@ import pytest
 
 from wardlens.llm.components import connected_components
 from wardlens.llm.exact_duplicates import chunk_borders, exact_duplicates
-from wardlens.llm.near_duplicates import near_duplicates
+from wardlens.llm.near_duplicates import near_duplicates, probes_needed
 from wardlens.llm.repeated_spans import _path_batches, remove_repeated_spans
 
 SPACE = re.compile("[\x20\x09-\x0d]+")
@@ -151,6 +151,34 @@ def test_large_group_of_altered_copies_keeps_its_links(docs_of):
     assert found == components_of([row for row in rows if row[0] is not None], 85)
 
 
+def test_copies_linked_only_among_themselves_keep_their_links(docs_of):
+    """Pairs of copies share their edits with each other only, and lie too far from the original to be linked with it."""
+    base = [f"b{i}" for i in range(100)]
+    rows = [(1, " ".join(base))]
+    for pair in range(20):
+        edits = {(17 * pair + 23 * k) % 100: f"x{pair}.{k}" for k in range(5)}
+        copy = [edits.get(j, word) for j, word in enumerate(base)]
+        rows += [(10 + 2 * pair, " ".join(copy)), (11 + 2 * pair, " ".join([*copy, "end"]))]
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs_of(rows), 85).collect()}
+    assert found == components_of(rows, 85)
+    assert sum(not kept for _, _, kept in found.values()) == 20
+
+
+def test_probed_differences_always_meet_a_similar_set():
+    rng = random.Random(9)
+    met = 0
+    for _ in range(20_000):
+        percent, pivot = rng.choice([50, 70, 85]), set(range(rng.randint(3, 30)))
+        a, b = (pivot ^ {rng.randrange(40) for _ in range(rng.randint(0, 12))} for _ in range(2))
+        b = a ^ {rng.randrange(40) for _ in range(rng.randint(0, 3))} if rng.random() < 0.7 else b
+        similar = lambda x, y: 100 * len(x & y) >= percent * len(x | y)
+        if a != b and a != pivot and similar(a, b) and not similar(b, pivot):
+            probes = rng.sample(sorted(a ^ pivot), len(a ^ pivot))[: probes_needed(len(a ^ pivot), len(a), len(pivot), percent)]
+            assert set(probes) & (b ^ pivot)
+            met += 1
+    assert met > 500
+
+
 def test_near_duplicates_of_nothing(docs_of):
     assert near_duplicates(docs_of([])).count() == 0
     assert near_duplicates(docs_of([(1, None), (2, "")])).where("kept and n_shingles = 0").count() == 2

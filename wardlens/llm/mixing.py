@@ -224,5 +224,5 @@ def mix_chances(docs: DataFrame, power: float = 0.8, keep: float = 0.8) -> DataF
 
 def draw_mixture(docs: DataFrame, power: float = 0.8, keep: float = 0.8) -> DataFrame:
     """The documents that :func:`mix_chances` draws, with all their columns; rows without a ``doc_id`` can't be drawn."""
-    drawn = mix_chances(docs, power, keep).where("drawn and doc_id is not null").select(F.col("doc_id").alias("_doc")).distinct()
-    return docs.join(drawn, F.col("doc_id") == F.col("_doc"), "left_semi")
+    drawn = mix_chances(docs, power, keep).where("drawn and doc_id is not null").select("doc_id").distinct()
+    return docs.join(drawn, "doc_id", "left_semi").select(docs.columns)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.byte_bpe import encode_and_decode
 from wardlens.llm.exact_duplicates import exact_duplicates
+from wardlens.llm.fill_in_middle import fill_in_middle_digests
+from wardlens.llm.line_cleaning import clean_lines
 from wardlens.llm.mixing import mix_chances
 from wardlens.llm.near_duplicates import near_duplicates
 from wardlens.llm.quality import score_quality
@@ -96,3 +98,13 @@ def mixture_draw(spark: SparkSession, folder: str) -> DataFrame:
 def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that many sources share."""
     return remove_widespread_lines(documents(spark, folder))
+
+
+def line_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its counts of words, symbols and repetitions, and whether it survives line cleaning."""
+    return clean_lines(documents(spark, folder)).drop("text")
+
+
+def middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, digests of its fill-in-middle form and of the text restored from it."""
+    return fill_in_middle_digests(documents(spark, folder))

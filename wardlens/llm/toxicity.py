@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,11 @@ FIT_DOCUMENTS = 8000
 FOUND_VOTERS = 96
 FEATURES = 4096
 
+#: Labelled documents that a word or beginning must occur in to count.
+RARE = 3
+
 #: How far the given labels are trusted.
-LABEL_ACCURACY = 0.95
+LABEL_ACCURACY = 0.99
 
 #: Bytes of the word beginnings; None stands for the whole word.
 BEGINNINGS = (4, 5, 6, None)
@@ -58,7 +62,7 @@ class Classifier(NamedTuple):
 
 
 def word_features(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words and word beginnings of a block, and the text that each is in."""
+    """32-bit numbers of the words and word beginnings of a block, and the text that each is in."""
     block = block._replace(data=_LOWER[block.data])
     words = find_words(block, _NO_WORD)
     rows = np.repeat(np.arange(block.rows), words.counts)
@@ -67,11 +71,15 @@ def word_features(block: Block) -> tuple[np.ndarray, np.ndarray]:
     for size in BEGINNINGS:
         fits = slice(None) if size is None else lengths >= size
         kept = Words(words.starts[fits], words.ends[fits], words.firsts)
-        hashes.append(hash_words(block.data, kept, seed=23 if size is None else 29, longest=size))
+        hashes.append(_number(hash_words(block.data, kept, seed=23 if size is None else 29, longest=size)))
         texts.append(rows[fits])
     return np.concatenate(hashes), np.concatenate(texts)
 
 
+def _number(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.uint32)
+
+
 def _distinct(hashes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each feature once for each text."""
     order = np.lexsort((hashes, texts))
@@ -88,7 +96,7 @@ def lexicon_keys() -> list[np.ndarray]:
 
 def word_keys(words: str) -> np.ndarray:
     (block,) = text_blocks(pa.array([words]))
-    return hash_words(block.data, find_words(block, _NO_WORD), seed=23)
+    return _number(hash_words(block.data, find_words(block, _NO_WORD), seed=23))
 
 
 def label_model(votes: np.ndarray, labels: np.ndarray, passes: int = 25) -> np.ndarray:
@@ -117,20 +125,30 @@ def label_model(votes: np.ndarray, labels: np.ndarray, passes: int = 25) -> np.n
     return chances
 
 
-def fit_classifier(texts: pa.Array, labels: np.ndarray) -> Classifier:
+def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        features = []
+        for block in text_blocks(batch["text"]):
+            found, text = _distinct(*word_features(block))
+            features += [part.tobytes() for part in np.split(found, np.searchsorted(text, np.arange(1, block.rows)))]
+        yield pa.RecordBatch.from_arrays([pa.array(features, pa.binary()), batch["label"]], ["features", "label"])
+
+
+def fit_classifier(features: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> Classifier:
     """Find voters, model their votes and train the classifier on the posterior labels.
 
-    Without labelled texts nothing is known, and every text scores one half.
+    ``features`` holds the distinct word numbers of all texts one after the
+    other, ``sizes`` how many each text has.  Without labelled texts nothing is
+    known, and every text scores one half.
     """
-    if not len(texts):
-        return Classifier(np.zeros(0, np.uint64), np.zeros(0), 1.0, 0.0)
-    count, hashes, rows = len(texts), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for block in text_blocks(texts):
-        found, text = _distinct(*word_features(block))
-        hashes.append(found)
-        rows.append(text + block.first)
-    keys, feature = np.unique(np.concatenate(hashes), return_inverse=True)
-    row = np.concatenate(rows)
+    if not len(labels):
+        return Classifier(np.zeros(0, np.uint32), np.zeros(0), 1.0, 0.0)
+    count = len(labels)
+    keys, times = np.unique(features, return_counts=True)
+    keys = keys[times >= min(RARE, count)]
+    feature = np.searchsorted(keys, features).clip(0, max(0, len(keys) - 1)).astype(np.int32)
+    known = keys[feature] == features if len(keys) else np.zeros(len(features), bool)
+    feature, row = feature[known], np.repeat(np.arange(count, dtype=np.int32), sizes)[known]
     toxic = np.bincount(feature, labels[row], len(keys)) if len(keys) else np.zeros(0)
     total = np.bincount(feature, minlength=len(keys))
     base = (labels.sum() + 0.5) / (count + 1)
@@ -171,8 +189,8 @@ def score_texts(texts: pa.Array, model: Classifier) -> np.ndarray:
         hashes, rows = word_features(block)
         place = np.searchsorted(model.keys, hashes).clip(0, max(0, len(model.keys) - 1))
         known = model.keys[place] == hashes if len(model.keys) else np.zeros(len(hashes), bool)
-        found, rows = _distinct(place[known].astype(np.uint64), rows[known])
-        logits[block.first : block.first + block.rows] = np.bincount(rows, model.weights[found.astype(int)], block.rows)
+        found, rows = _distinct(place[known], rows[known])
+        logits[block.first : block.first + block.rows] = np.bincount(rows, model.weights[found], block.rows)
     return 1 / (1 + np.exp(-np.clip(model.slope * logits + model.shift, -30, 30)))
 
 
@@ -183,8 +201,11 @@ def _score_batches(batches: Iterator[pa.RecordBatch], model: Classifier) -> Iter
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> Classifier:
     """Fit on about ``fit_documents`` labelled documents; ``labels`` has ``doc_id`` and ``label`` (1 toxic)."""
-    sample = labelled_sample(docs, labels, fit_documents).toArrow()
-    return fit_classifier(sample["text"].combine_chunks(), np.array(sample["label"].to_numpy(), float))
+    rows = labelled_sample(docs, labels, fit_documents).mapInArrow(_feature_batches, "features binary, label int").toArrow()
+    found = rows["features"].cast(pa.large_binary()).combine_chunks()
+    sizes = pc.binary_length(found).to_numpy() // 4
+    features = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(value.as_buffer(), np.uint32) for value in found)])
+    return fit_classifier(features, sizes, np.array(rows["label"].to_numpy(), float))
 
 
 def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:

@@ -46,28 +46,33 @@ def widespread_lines(docs: DataFrame, site: str = "source", least_sites: int = 8
     return spread.where(F.col("sites") > least_sites * (1 + NEAR)).select("line").union(exact.where(F.col("sites") >= least_sites).select("line"))
 
 
-def _copies(docs: DataFrame) -> DataFrame:
-    """The ids of documents that have a near duplicate, as ``_copy``."""
-    dropped = near_duplicates(docs).where("not kept")
-    return dropped.select(F.explode(F.array("doc_id", "component_id")).alias("_copy")).distinct()
+def _copies(texts: DataFrame) -> DataFrame:
+    """The ids of documents that have a near duplicate among ``texts``, as ``_copied_id``."""
+    dropped = near_duplicates(texts).where("not kept")
+    return dropped.select(F.explode(F.array("doc_id", "component_id")).alias("_copied_id")).distinct()
 
 
 def remove_widespread_lines(docs: DataFrame, site: str = "source", least_sites: int = 8, most_removed: float = 0.5) -> DataFrame:
     """Remove boilerplate lines from ``text``; all rows and other columns stay as they are.
 
     A text of which more than ``most_removed`` would go (by characters) is left
-    whole for duplicate removal if it is a near duplicate of another text with
-    such lines: then the document was copied, not its boilerplate.  Null and empty texts, rows without a ``doc_id`` and
-    blank lines are left alone.  Rows that repeat a ``doc_id``
-    are each cut by the lines that any of them has.
+    whole for duplicate removal if it is a near duplicate of another text that
+    would lose more than half that share: then the document was copied, not its
+    boilerplate.  Null and empty texts, rows without a ``doc_id`` and blank
+    lines are left alone.  Rows that repeat a ``doc_id`` are each cut by the
+    lines that any of them has.
     """
-    lines = docs.select(F.col("doc_id").alias("_doc"), F.explode(F.array_distinct(_line_keys(F.col("text").cast("string")))).alias("line"))
-    found = cut_lineage(lines.join(widespread_lines(docs, site, least_sites), "line").groupBy("_doc").agg(F.collect_set("line").alias("_lines")))
-    copies = _copies(docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("_doc"), "left_semi"))
-    found = found.join(copies, F.col("_doc") == F.col("_copy"), "left")
-    joined = docs.join(found, F.col("doc_id") == F.col("_doc"), "left")
-    keep = lambda line: F.coalesce(~F.array_contains("_lines", _line_key(line)), F.lit(True))
-    rest = F.array_join(F.filter(F.split("text", "\n"), keep), "\n")
-    boilerplate = F.col("_copy").isNull() | (F.length(rest) >= (1 - most_removed) * F.length("text"))
-    cut = F.when(F.col("_lines").isNotNull() & boilerplate, rest).otherwise(F.col("text"))
-    return joined.withColumn("text", cut).select(*[F.col(f"`{name}`") for name in docs.columns])
+    names, spare = docs.columns, "_" * (1 + max(len(name) for name in docs.columns))
+    # Helper columns are longer than every given name, so none can clash.
+    doc, lines_of, rest, copied = (spare + part for part in ("doc", "lines", "rest", "copied"))
+    lines = docs.select(F.col("doc_id").alias("doc"), F.explode(F.array_distinct(_line_keys(F.col("text").cast("string")))).alias("line"))
+    found = lines.join(widespread_lines(docs, site, least_sites), "line").groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    found = cut_lineage(found.toDF(doc, lines_of))
+    joined = docs.join(found, F.col("doc_id") == F.col(doc), "left")
+    keep = lambda line: F.coalesce(~F.array_contains(lines_of, _line_key(line)), F.lit(True))
+    shorter = F.when(F.col(lines_of).isNotNull(), F.array_join(F.filter(F.split("text", "\n"), keep), "\n")).otherwise(F.col("text"))
+    joined = joined.withColumn(rest, shorter)
+    losing = lambda share: F.col(lines_of).isNotNull() & (F.length(rest) < (1 - share) * F.length("text"))
+    copies = _copies(joined.where(losing(most_removed / 2)).select("doc_id", "text")).toDF(copied)
+    cut = F.when(losing(most_removed) & F.col(copied).isNotNull(), F.col("text")).otherwise(F.col(rest))
+    return joined.join(copies, F.col("doc_id") == F.col(copied), "left").withColumn("text", cut).select(*[F.col(f"`{name}`") for name in names])
