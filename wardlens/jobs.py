@@ -16,15 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.operators import dimensions as D
+from wardlens.operators import exposure as E
 from wardlens.operators import overlap as O
 from wardlens.operators import quality as Q
 from wardlens.operators import stitching as S
 from wardlens.plans import analytics as A
 from wardlens.plans import batch as B
 from wardlens.plans import loading as L
+from wardlens.plans import refresh
 from wardlens.plans import reports as R
 from wardlens.sources.sinks import read_table, write_partitioned
-from wardlens.sources.storage import new_output_path
+from wardlens.sources.storage import new_output_path, resumable_path
 from wardlens.sources.warehouse import Warehouse, open_warehouse
 
 # Sample report arguments.
@@ -39,6 +41,13 @@ ROLE_ONLY_UNIT = "ED"
 RANGE_FIRST = dt.date(2026, 2, 1)
 RANGE_LAST = dt.date(2026, 2, 28)
 
+# The first exposed person of the traced infection, and since when.
+EXPOSED_STAFF = 1
+EXPOSED_SINCE = dt.datetime(2026, 2, 1)
+
+# Deliveries from here on refresh what was published before.
+LATE_SINCE = dt.datetime(2026, 3, 1)
+
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
     return open_warehouse(spark, folder)
@@ -247,15 +256,15 @@ def visit_detail_date_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_request_batch(spark: SparkSession, folder: str) -> DataFrame:
-    return B.hourly_request_batch(_wh(spark, folder), new_output_path(spark, "hourly_requests"))
+    return B.hourly_request_batch(_wh(spark, folder), resumable_path(spark, folder, "hourly_requests"))
 
 
 def report_request_dispatch(spark: SparkSession, folder: str) -> DataFrame:
-    return B.report_request_dispatch(_wh(spark, folder), new_output_path(spark, "dispatched_requests"))
+    return B.report_request_dispatch(_wh(spark, folder), resumable_path(spark, folder, "dispatched_requests"))
 
 
 def visit_detail_request_batch(spark: SparkSession, folder: str) -> DataFrame:
-    return B.visit_detail_request_batch(_wh(spark, folder), new_output_path(spark, "detail_requests"))
+    return B.visit_detail_request_batch(_wh(spark, folder), resumable_path(spark, folder, "detail_requests"))
 
 
 def daily_unit_hourly_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,3 +383,25 @@ def approx_top_busy_locations(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_staff_per_unit_day(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return A.distinct_staff_per_unit_day(wh.current_fact, wh.dim_zone, wh.dim_zone_location)
+
+
+def missed_rounding_hours(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    beds = A.unit_bed_days(wh.current_fact, wh.dim_zone, wh.dim_zone_location, wh.dim_location)
+    return A.missed_rounding_hours(_qualifying(wh), beds)
+
+
+def hand_hygiene_by_unit_day(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return A.hand_hygiene_by_unit_day(wh.current_fact, wh.dim_detail_desc, wh.dim_zone, wh.dim_zone_location)
+
+
+# -- infection control and late deliveries -------------------------------------
+
+
+def exposure_tracing(spark: SparkSession, folder: str) -> DataFrame:
+    return E.trace_exposure(_wh(spark, folder).current_fact, EXPOSED_STAFF, EXPOSED_SINCE)
+
+
+def incremental_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.refresh_late_deliveries(_wh(spark, folder), new_output_path(spark, "published_counts"), LATE_SINCE, FACILITY)

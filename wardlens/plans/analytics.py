@@ -383,6 +383,57 @@ def bed_census_by_day(fact: DataFrame, zones: DataFrame, bridge: DataFrame, loca
     return linked.groupBy("day", "facility_key", "unit").agg(F.count_distinct("location_key").alias("n_beds"))
 
 
+def unit_bed_days(fact: DataFrame, zones: DataFrame, bridge: DataFrame, locations: DataFrame) -> DataFrame:
+    """The beds that :func:`bed_census_by_day` counts, with the greater of their labels:
+    ``day, facility_key, unit, location_key, room_bed``."""
+    first_day, last_day = _span(fact)
+    units = _valid_days(zones, first_day, last_day).where(name_key("zone_name") == F.lower(F.trim("zone_name")))
+    units = units.select("day", "zone_key", "facility_key", trimmed_upper("zone_name").alias("unit"))
+    links = _valid_days(bridge, first_day, last_day).select("day", "zone_key", "location_key")
+    label = F.concat("room_name", F.lit("-"), "bed_name").alias("room_bed")
+    beds = _valid_days(real_beds(locations), first_day, last_day).groupBy("day", "location_key").agg(F.max(label).alias("room_bed"))
+    # The beds of a day are few, their visits many: units are joined to whole beds only.
+    return units.join(links, ["day", "zone_key"]).join(beds, ["day", "location_key"]).drop("zone_key").distinct()
+
+
+def missed_rounding_hours(qualifying: DataFrame, bed_days: DataFrame) -> DataFrame:
+    """Per bed and day, the hours in which a visit starts and the longest run of hours without one.
+
+    The hours of a bed's day are 24 bits, which visits set; so each visit is
+    reduced to one number before it is shuffled.  Beds without visits have 0 and 24.
+    """
+    visited = qualifying.where(F.col("hour_of_day").between(0, 23)).groupBy("date_key", "location_key")
+    hours = visited.agg(F.bit_or(F.expr("shiftleft(1, hour_of_day)")).alias("hours"))
+    hours = hours.select(date_of_key("date_key").alias("day"), "location_key", "hours")
+    beds = bed_days.join(hours, ["day", "location_key"], "left").withColumn("hours", F.coalesce("hours", F.lit(0)))
+    gaps = F.split(F.lpad(F.bin("hours"), 24, "0"), "1")
+    return beds.select(
+        "day",
+        "facility_key",
+        "unit",
+        "location_key",
+        "room_bed",
+        F.bit_count("hours").cast("int").alias("hours_visited"),
+        F.array_max(F.transform(gaps, F.length)).cast("int").alias("longest_unvisited_hours"),
+    )
+
+
+def hand_hygiene_by_unit_day(fact: DataFrame, detail_desc: DataFrame, zones: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Per unit and day, badge encounters with staff in the room and how many of them include hand hygiene.
+
+    An encounter has hygiene if any of its events, on whatever day and in
+    whatever place, is of that type.  It counts once in each unit and on each day where staff were in a room.
+    """
+    hygiene = detail_desc.where(F.lower(F.trim("activity_type_desc")) == "hand hygiene").select("detail_desc_key").distinct()
+    clean = fact.where("summary_id IS NOT NULL").join(F.broadcast(hygiene), "detail_desc_key").select("summary_id", F.lit(1).alias("clean")).distinct()
+    attended = fact.where("summary_id IS NOT NULL AND in_room_duration IS NOT NULL AND (staff_key > 0 OR service_level_key > 0)")
+    places = attended.select("summary_id", "date_key", "location_key").distinct()
+    in_units = places.join(visit_units(places, zones, bridge), ["location_key", "date_key"])
+    once = in_units.select("date_key", "facility_key", "unit", "summary_id").distinct().join(clean, "summary_id", "left")
+    counts = once.groupBy("date_key", "facility_key", "unit").agg(F.count("*").alias("n_encounters"), F.count("clean").alias("n_with_hygiene"))
+    return counts.withColumn("hygiene_share", F.col("n_with_hygiene") / F.col("n_encounters"))
+
+
 def overlap_counts_by_unit_day(pairs: DataFrame, zones: DataFrame, bridge: DataFrame) -> DataFrame:
     """Overlapping stay pairs per unit and day of the overlap start.
 

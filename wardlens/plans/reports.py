@@ -8,7 +8,7 @@ dimension.  A single report is a batch of one request; the batch functions
 in :mod:`wardlens.plans.batch` reuse the same plan for many.
 
 Matching follows the warehouse's reports exactly: a segment enters once for
-each roster row it matches, so a segment matching both its person and its
+each label of its bed and each roster row it matches, so a segment matching both its person and its
 role enters twice (its duration counts twice), unless ``dedupe_matches``.
 """
 
@@ -54,11 +54,12 @@ def request_day_fact(wh: Warehouse, requests: DataFrame, date_keys: Sequence[int
     return wh.current_fact
 
 
-def placed_segments(day_fact: DataFrame, beds: DataFrame, requests: DataFrame) -> DataFrame:
+def placed_segments(day_fact: DataFrame, beds: DataFrame, requests: DataFrame, per_label: bool = False) -> DataFrame:
     """Positive-duration segments on a request's beds and day.
 
-    A segment enters once per request whatever the number of labels of its
-    bed; it carries the greater label.  Requests with ``completed_only`` keep
+    With ``per_label`` a segment enters once for each valid label of its bed,
+    as in the warehouse's reports, so two labels double its duration;
+    otherwise it enters once and carries the greater label.  Requests with ``completed_only`` keep
     only rows whose complete flag is true.
     """
     segs = day_fact.filter(F.col("in_room_duration") > 0).select(
@@ -72,7 +73,9 @@ def placed_segments(day_fact: DataFrame, beds: DataFrame, requests: DataFrame) -
         "event_time",
         "complete",
     )
-    labelled = beds.groupBy("request_id", "date_key", "location_key").agg(F.max("room_bed").alias("room_bed"))
+    labelled = beds
+    if not per_label:
+        labelled = beds.groupBy("request_id", "date_key", "location_key").agg(F.max("room_bed").alias("room_bed"))
     placed = segs.join(labelled, ["date_key", "location_key"])
     flags = requests.select("request_id", F.coalesce("completed_only", F.lit(True)).alias("_completed_only"))
     placed = placed.join(flags, "request_id")
@@ -106,7 +109,7 @@ def keep_first_rows(entries: DataFrame, limit: int) -> DataFrame:
     shuffle, so no request's rows are gathered in one task.
     """
     seq_w = Window.partitionBy("request_id", "location_key", "staff_key").orderBy(
-        F.col("time_key").desc(), "fact_key", "matched_as"
+        F.col("time_key").desc(), "fact_key", "matched_as", "room_bed"
     )
     numbered = entries.withColumn("_seq", F.row_number().over(seq_w))
     top_w = Window.partitionBy("request_id").orderBy(
@@ -225,7 +228,7 @@ def hourly_visit_report(
     """
     beds = request_beds(requests, wh.dim_zone, wh.dim_zone_location, wh.dim_location, split_units)
     roster = level_roster(requests, wh.dim_service_level, wh.dim_staff_service_level)
-    placed = placed_segments(request_day_fact(wh, requests, date_keys), beds, requests)
+    placed = placed_segments(request_day_fact(wh, requests, date_keys), beds, requests, per_label=True)
     entries = roster_entries(placed, roster)
     if first_rows is not None:
         entries = keep_first_rows(entries, first_rows)
@@ -426,7 +429,7 @@ def visit_detail_rows(
     beds = request_beds(requests, wh.dim_zone, wh.dim_zone_location, wh.dim_location)
     roster = named_roster(requests, wh.dim_service_level, wh.dim_staff_service_level, wh.dim_staff)
     roster = roster.withColumn("entry_name", concat_strict("staff_name", F.lit(" ("), "level_name", F.lit(")")))
-    placed = placed_segments(request_day_fact(wh, requests, date_keys), beds, requests)
+    placed = placed_segments(request_day_fact(wh, requests, date_keys), beds, requests, per_label=not dedupe_matches)
     entries = roster_entries(placed, roster, carry=["entry_name"])
     if dedupe_matches:
         entries = single_entry_per_segment(entries)

@@ -8,6 +8,7 @@ private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -46,6 +47,20 @@ def new_output_path(spark: SparkSession, *parts: str) -> str:
     return output_path(spark, *parts, uuid.uuid4().hex)
 
 
+def resumable_path(spark: SparkSession, folder: str, *parts: str) -> str:
+    """A path that only runs over the same files of ``folder`` share, so that a run finds what an earlier one left.
+
+    Files count as the same if their names, sizes and times of change agree.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    top = jvm.org.apache.hadoop.fs.Path(folder)
+    files, state = top.getFileSystem(conf).listFiles(top, True), []
+    while files.hasNext():
+        file = files.next()
+        state.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return output_path(spark, *parts, hashlib.sha256("\n".join([folder, *sorted(state)]).encode()).hexdigest()[:32])
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write into the shared folder."""
     sc = spark.sparkContext
