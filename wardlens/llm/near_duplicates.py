@@ -6,8 +6,8 @@ in a band of values share a bucket.  Candidates come from buckets, links only
 from comparing whole shingle sets.
 
 Texts with equal sets are one class from the start.  In a bucket, classes are
-compared with pivots instead of with each other.  Small buckets go on until
-every class has met every pivot that it isn't already connected to.  The
+compared with pivots instead of with each other.  Small buckets take as many
+pivots as they have classes that aren't connected yet.  The
 members of a large bucket that still has several components, such as thousands
 of copies that were altered in different places, are dealt anew by how they
 differ from one pivot.  Two similar sets, one of which isn't similar to the
@@ -39,7 +39,7 @@ BANDS = PERMUTATIONS // 2
 #: Such sets miss all of them with a chance of e**-16.
 LONG_BAND, EXPECTED_SHARED = 16, 16
 
-#: Pivots that the members of a bucket are compared with before it counts as crowded.
+#: A bucket with more classes than these and one is crowded: its members are dealt anew instead of compared.
 PIVOTS = 8
 
 #: Pairs whose ids are broadcast to pick the sets to compare; more are joined by a shuffle.
@@ -196,17 +196,31 @@ def _linked_classes(rows: DataFrame, classes: DataFrame, percent: int, size: int
     wanted = members.select(F.col("class_id").alias("doc_id")).distinct()
     texts = rows.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = cut_lineage(texts.mapInArrow(lambda batches: _set_batches(batches, size), "class_id long, shingles binary"))
-    stars, crowded = _compare_buckets(members, sets, None, percent)
-    if crowded is None:
-        return stars
-    stars, members = _deal_by_differences(crowded, sets, stars, percent)
-    stars, crowded = _compare_buckets(members, sets, stars, percent, PIVOTS)
-    if crowded is None:
-        return stars
-    schema = "class_id long, n_shingles long, bands array<long>"
+    stars = _compare_with_pivots(members.withColumn("component", F.col("class_id")), sets, None, percent, 0, 1)
+    for deal in (_deal_by_differences, _deal_by_long_bands):
+        placed = _apart(members, stars)
+        stars = _compare_with_pivots(placed.where(F.col("members") <= PIVOTS + 1), sets, stars, percent, 0, PIVOTS)
+        crowded = placed.where(F.col("members") > PIVOTS + 1)
+        if crowded.isEmpty():
+            return stars
+        stars, members = deal(crowded, sets, stars, percent)
+    done, pivots = 0, PIVOTS
+    placed = _apart(members, stars)
+    while not placed.isEmpty():
+        before, stars = stars, _compare_with_pivots(placed, sets, stars, percent, done, pivots)
+        done, pivots = pivots, pivots * PIVOTS
+        placed = placed.where(F.col("members") > done)
+        if stars is not before:
+            placed = _apart(placed.drop("component"), stars)
+    return stars
+
+
+def _deal_by_long_bands(crowded: DataFrame, sets: DataFrame, stars: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """New buckets for the members of crowded ones, which only very similar sets share."""
     left = cut_lineage(crowded.select("class_id").distinct())
+    schema = "class_id long, n_shingles long, bands array<long>"
     again = sets.join(left, "class_id", "left_semi").mapInArrow(lambda batches: _long_band_batches(batches, percent), schema)
-    return _compare_buckets(_shared_buckets(_banded(again)), sets, stars, percent, PIVOTS, to_the_end=True)[0]
+    return stars, _shared_buckets(_banded(again))
 
 
 def _banded(classes: DataFrame) -> DataFrame:
@@ -272,34 +286,24 @@ def _shared_buckets(places: DataFrame) -> DataFrame:
     return cut_lineage(members.join(companions, "class_id"))
 
 
-def _compare_buckets(
-    members: DataFrame, sets: DataFrame, stars: DataFrame | None, percent: int, pivots: int = 1, to_the_end: bool = False
-) -> tuple[DataFrame, DataFrame | None]:
-    """Compare the classes of each bucket with its first ``pivots`` and connect those that are similar, then with more.
+def _compare_with_pivots(
+    placed: DataFrame, sets: DataFrame, stars: DataFrame | None, percent: int, done: int, pivots: int
+) -> DataFrame:
+    """The components after comparing the classes of each bucket with its pivots beyond the first ``done``, up to ``pivots``.
 
-    Returns the components so far, and the members of buckets that still have
-    several components after ``PIVOTS`` of them, or None.  ``to_the_end`` goes on until none is left.
+    A bucket of at most ``pivots`` + 1 classes is then settled.
     """
     order = Window.partitionBy("bucket").orderBy(F.desc("companions"), "class_id")
-    done = 0
-    placed = _apart(members, stars) if stars is not None else members.withColumn("component", F.col("class_id"))
-    while to_the_end or done < PIVOTS:
-        if stars is not None and placed.isEmpty():
-            return stars, None
-        chosen = placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots).where(F.col("place") > done)
-        chosen = chosen.select("bucket", F.col("class_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("component_b"))
-        pairs = (
-            placed.join(chosen, "bucket")
-            .where("component != component_b")
-            .where(100 * F.least("n_shingles", "n_b") >= percent * F.greatest("n_shingles", "n_b"))
-            .select(F.least("class_id", "b").alias("a"), F.greatest("class_id", "b").alias("b"))
-            .distinct()
-        )
-        before, stars = stars, _compare_pairs(cut_lineage(pairs), sets, stars, percent)
-        done, pivots = pivots, pivots * PIVOTS
-        members = members.where(F.col("members") > done)
-        placed = placed.where(F.col("members") > done) if stars is before else _apart(members, stars)
-    return stars, None if placed.isEmpty() else placed
+    chosen = placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots).where(F.col("place") > done)
+    chosen = chosen.select("bucket", F.col("class_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("component_b"))
+    pairs = (
+        placed.join(chosen, "bucket")
+        .where("component != component_b")
+        .where(100 * F.least("n_shingles", "n_b") >= percent * F.greatest("n_shingles", "n_b"))
+        .select(F.least("class_id", "b").alias("a"), F.greatest("class_id", "b").alias("b"))
+        .distinct()
+    )
+    return _compare_pairs(cut_lineage(pairs), sets, stars, percent)
 
 
 def _apart(members: DataFrame, stars: DataFrame) -> DataFrame:
