@@ -35,9 +35,9 @@ from wardlens.sources.storage import cut_lineage
 PERMUTATIONS = 40
 BANDS = PERMUTATIONS // 2
 
-#: Values of a long band, and how many of them sets at the least similarity are expected to share.
-#: Such sets miss all of them with a chance of e**-16.
-LONG_BAND, EXPECTED_SHARED = 16, 16
+#: A long band has so many values that sets at the least similarity share one band in ``BANDS_TO_SHARE`` or more.
+#: There are so many bands that they are expected to share this many; they miss all of them with a chance of e**-16.
+BANDS_TO_SHARE, EXPECTED_SHARED = 8, 16
 
 #: A bucket with more classes than these and one is crowded: its members are dealt anew instead of compared.
 PIVOTS = 8
@@ -142,9 +142,16 @@ def _difference_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iter
         yield pa.RecordBatch.from_arrays(columns, ["class_id", "pivot", "linked", "indexed", "n_shingles", "probes", "differences"])
 
 
+def long_bands(percent: int) -> tuple[int, int]:
+    """The values of each long band, two for a permutation, and the number of bands."""
+    share = min(percent, 99) / 100
+    length = 2 * max(1, int(-np.log(BANDS_TO_SHARE) / np.log(share) / 2))
+    return length, int(np.ceil(EXPECTED_SHARED / share**length))
+
+
 def _long_band_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    count = int(np.ceil(EXPECTED_SHARED / (percent / 100) ** LONG_BAND))
-    permutations = factors(count * LONG_BAND // 2, 12)[:, None]
+    length, count = long_bands(percent)
+    permutations = factors(count * length // 2, 12)[:, None]
     for batch in batches:
         bands = [signature_bands(np.frombuffer(s.as_buffer(), np.uint64), permutations, count) for s in batch["shingles"]]
         flat = np.concatenate([np.zeros(0, np.uint64), *bands]).view(np.int64)
