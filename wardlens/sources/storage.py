@@ -69,6 +69,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: the data survives the loss of any executor."""
+    """Reliable checkpoint: the data survives the loss of any executor.
+
+    Spark deletes shuffle files once the driver's JVM has collected the plans
+    that wrote them, which may take half an hour.  Jobs of many passes would
+    fill the disks until then, so each pass asks for a collection.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    stored = df.checkpoint(eager=True)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return stored
