@@ -20,10 +20,11 @@ from wardlens.operators import exposure as E
 from wardlens.operators import overlap as O
 from wardlens.operators import quality as Q
 from wardlens.operators import stitching as S
+from wardlens.operators import timeline
 from wardlens.plans import analytics as A
 from wardlens.plans import batch as B
 from wardlens.plans import loading as L
-from wardlens.plans import refresh
+from wardlens.plans import refresh, restatement_audit, staff_levels
 from wardlens.plans import reports as R
 from wardlens.sources.sinks import read_table, write_partitioned
 from wardlens.sources.storage import new_output_path, resumable_path
@@ -396,6 +397,15 @@ def hand_hygiene_by_unit_day(spark: SparkSession, folder: str) -> DataFrame:
     return A.hand_hygiene_by_unit_day(wh.current_fact, wh.dim_detail_desc, wh.dim_zone, wh.dim_zone_location)
 
 
+def staff_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.staff_timeline(_wh(spark, folder).current_fact)
+
+
+def unit_staff_levels_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return staff_levels.unit_staff_levels_by_hour(wh.current_fact, wh.dim_zone, wh.dim_zone_location)
+
+
 # -- infection control and late deliveries -------------------------------------
 
 
@@ -405,3 +415,7 @@ def exposure_tracing(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_late_deliveries(_wh(spark, folder), new_output_path(spark, "published_counts"), LATE_SINCE, FACILITY)
+
+
+def report_restatement_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return restatement_audit.report_restatement_audit(_wh(spark, folder))

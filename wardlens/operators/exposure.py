@@ -11,6 +11,7 @@ Passes go on until nobody is exposed earlier than before.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,13 +21,15 @@ from wardlens.sources.storage import cut_lineage
 PLACE = ("location_key", "hour")
 
 
-def stay_pieces(fact: DataFrame, since: dt.datetime) -> DataFrame:
-    """Stays of identified people after ``since``, cut at full hours: ``staff_key, location_key, hour, from_time, to_time``."""
+def stay_pieces(fact: DataFrame, since: dt.datetime | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    """Stays of identified people, after ``since`` if given, cut at full hours:
+    ``staff_key, location_key, hour, from_time, to_time`` and the columns of ``fact`` to ``carry``."""
     stays = fact.where("staff_key > 0 AND location_key > 0 AND in_room_duration > 0").select(
         "staff_key",
         "location_key",
         F.greatest("event_time", F.lit(since).cast("timestamp_ntz")).alias("begin"),
         F.timestamp_add("SECOND", "in_room_duration", "event_time").alias("end"),
+        *carry,
     )
     hour = F.explode(F.sequence(F.date_trunc("HOUR", "begin").cast("timestamp_ntz"), F.col("end"), F.expr("INTERVAL 1 HOUR"))).alias("hour")
     pieces = stays.where("begin < end").select("*", hour).where("hour < end")
@@ -35,6 +38,7 @@ def stay_pieces(fact: DataFrame, since: dt.datetime) -> DataFrame:
         *PLACE,
         F.greatest("begin", "hour").alias("from_time"),
         F.least("end", F.timestamp_add("HOUR", F.lit(1), "hour")).alias("to_time"),
+        *carry,
     )
 
 

@@ -54,13 +54,15 @@ def request_day_fact(wh: Warehouse, requests: DataFrame, date_keys: Sequence[int
     return wh.current_fact
 
 
-def placed_segments(day_fact: DataFrame, beds: DataFrame, requests: DataFrame, per_label: bool = False) -> DataFrame:
+def placed_segments(
+    day_fact: DataFrame, beds: DataFrame, requests: DataFrame, per_label: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """Positive-duration segments on a request's beds and day.
 
     With ``per_label`` a segment enters once for each valid label of its bed,
     as in the warehouse's reports, so two labels double its duration;
     otherwise it enters once and carries the greater label.  Requests with ``completed_only`` keep
-    only rows whose complete flag is true.
+    only rows whose complete flag is true.  ``carry`` names further columns of the fact to keep.
     """
     segs = day_fact.filter(F.col("in_room_duration") > 0).select(
         "fact_key",
@@ -72,6 +74,7 @@ def placed_segments(day_fact: DataFrame, beds: DataFrame, requests: DataFrame, p
         "in_room_duration",
         "event_time",
         "complete",
+        *carry,
     )
     labelled = beds
     if not per_label:
