@@ -24,7 +24,7 @@ from wardlens.operators import timeline
 from wardlens.plans import analytics as A
 from wardlens.plans import batch as B
 from wardlens.plans import loading as L
-from wardlens.plans import refresh, restatement_audit, staff_levels
+from wardlens.plans import forecast, refresh, restatement_audit, staff_levels
 from wardlens.plans import reports as R
 from wardlens.sources.sinks import read_table, write_partitioned
 from wardlens.sources.storage import new_output_path, resumable_path
@@ -49,6 +49,9 @@ EXPOSED_SINCE = dt.datetime(2026, 2, 1)
 # Deliveries from here on refresh what was published before.
 LATE_SINCE = dt.datetime(2026, 3, 1)
 
+# The two weeks from here on show how good a forecast is.
+FORECAST_TEST = dt.date(2026, 3, 18)
+
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
     return open_warehouse(spark, folder)
@@ -406,6 +409,13 @@ def unit_staff_levels_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return staff_levels.unit_staff_levels_by_hour(wh.current_fact, wh.dim_zone, wh.dim_zone_location)
 
 
+def unit_visit_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    history = forecast.unit_hour_visits(_qualifying(wh), wh.dim_zone, wh.dim_zone_location)
+    last_day = wh.raw_fact.agg(F.max(F.to_date("event_time"))).first()[0]
+    return forecast.unit_visit_forecast(history, FORECAST_TEST, last_day, new_output_path(spark, "unit_visit_forecast"))
+
+
 # -- infection control and late deliveries -------------------------------------
 
 
