@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from wardlens.functions.columns import concat_strict, hour_label
 from wardlens.operators.dimensions import (
     UNKNOWN_USER,
+    held_roles,
     level_roster,
-    named_roster,
     request_beds,
+    request_roles,
+    role_lists,
     single_request,
-    staff_roster,
 )
 from wardlens.operators.stitching import collapse_visits, mark_visits
 from wardlens.sources.schemas import HOURLY_STAFF_RESULT
@@ -76,17 +77,14 @@ def placed_segments(
         "complete",
         *carry,
     )
-    labelled = beds
-    if not per_label:
-        labelled = beds.groupBy("request_id", "date_key", "location_key").agg(F.max("room_bed").alias("room_bed"))
-    placed = segs.join(labelled, ["date_key", "location_key"])
+    placed = segs.join(beds if per_label else greatest_labels(beds), ["date_key", "location_key"])
     flags = requests.select("request_id", F.coalesce("completed_only", F.lit(True)).alias("_completed_only"))
     placed = placed.join(flags, "request_id")
     keep = ~F.col("_completed_only") | F.coalesce(F.col("complete"), F.lit(False))
     return placed.filter(keep).drop("_completed_only")
 
 
-def roster_entries(placed: DataFrame, roster: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def roster_entries(placed: DataFrame, roster: DataFrame) -> DataFrame:
     """Match segments to a roster by person or by role.
 
     The two arms are equi-joins (an OR join would be planned as a nested
@@ -94,16 +92,73 @@ def roster_entries(placed: DataFrame, roster: DataFrame, carry: Sequence[str] =
     per roster row within an arm.  ``matched_as`` is ``'staff'`` or ``'role'``.
     """
     staff_rows = roster.filter(F.col("is_staff")).select(
-        "request_id", F.col("roster_key").alias("staff_key"), *carry
+        "request_id", F.col("roster_key").alias("staff_key")
     )
     role_rows = roster.filter(~F.col("is_staff")).select(
-        "request_id", F.col("roster_key").alias("service_level_key"), *carry
+        "request_id", F.col("roster_key").alias("service_level_key")
     )
     by_staff = placed.join(staff_rows, ["request_id", "staff_key"]).withColumn("matched_as", F.lit("staff"))
     by_role = placed.join(role_rows, ["request_id", "service_level_key"]).withColumn("matched_as", F.lit("role"))
     return by_staff.unionByName(by_role)
 
 
+def request_entries(
+    wh: Warehouse,
+    day_fact: DataFrame,
+    beds: DataFrame,
+    requests: DataFrame,
+    roles: DataFrame | None = None,
+    named: bool = False,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Positive-duration segments on the requests' beds and days, matched to their rosters by person or by role.
+
+    A segment enters once per row of ``beds``, and there once for a person who holds one of the
+    request's ``roles`` and once for its own role.  With ``named`` it enters once for each name of the
+    person and role held, as ``entry_name`` says.
+
+    Requests bring their roles and segments those of their person to the one join by day and bed, so
+    no roster is listed per request, and stitching and counting by day and bed need no further shuffle.
+    """
+    roles = request_roles(requests, wh.dim_service_level) if roles is None else roles
+    asked = requests.select("request_id", "as_of", F.coalesce("completed_only", F.lit(True)).alias("_completed_only"))
+    wanted = beds.join(asked.join(role_lists(roles), "request_id"), "request_id")
+    segs = day_fact.filter(F.col("in_room_duration") > 0).select(
+        "fact_key", "date_key", "location_key", "staff_key", "service_level_key", "time_key", "in_room_duration", "complete", *carry
+    )
+    segs = segs.join(held_roles(wh.dim_staff_service_level, wh.dim_staff if named else None), "staff_key", "left")
+    placed = segs.join(wanted, ["date_key", "location_key"]).filter(~F.col("_completed_only") | F.coalesce("complete", F.lit(False)))
+
+    def asked_for(held: Column) -> Column:
+        in_force = (held["first"] <= F.col("as_of")) & (F.col("as_of") <= held["last"])
+        return in_force & F.array_contains("role_keys", held["service_level_key"])
+
+    by_staff, by_role = F.exists("held", asked_for), F.array_contains("role_keys", F.col("service_level_key"))
+    if named:
+        placed = placed.filter(by_staff | by_role)
+        people = F.flatten(F.transform(F.filter("held", asked_for), lambda held: _named_matches("staff", held["staff_name"], held["service_level_key"])))
+        badges = _named_matches("role", F.lit(UNKNOWN_USER), F.col("service_level_key"))
+        matches = F.concat(F.coalesce(F.array_distinct(people), F.array()), badges)
+        entries = placed.withColumn("_match", F.explode(matches))
+        name = concat_strict("_match.name", F.lit(" ("), "_match.level_name", F.lit(")"))
+        entries = entries.withColumn("entry_name", name).withColumn("matched_as", F.col("_match.matched_as")).drop("_match")
+    else:
+        arms = F.array(F.when(by_staff, F.lit("staff")), F.when(by_role, F.lit("role")))
+        entries = placed.withColumn("matched_as", F.explode(F.array_compact(arms)))
+    return entries.drop("held", "role_keys", "roles", "as_of", "complete", "_completed_only")
+
+
+def _named_matches(matched_as: str, name: Column, role: Column) -> Column:
+    """The request's roles of one key, each with the name that a visit shows for it."""
+    match = lambda asked: F.struct(F.lit(matched_as).alias("matched_as"), name.alias("name"), asked["level_name"].alias("level_name"))
+    return F.transform(F.filter("roles", lambda asked: F.coalesce(asked["service_level_key"] == role, F.lit(False))), match)
+
+
+def greatest_labels(beds: DataFrame) -> DataFrame:
+    """Each bed of a request once, with the greater label if it has two."""
+    return beds.groupBy("request_id", "date_key", "location_key").agg(F.max("room_bed").alias("room_bed"))
+
+
 def keep_first_rows(entries: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` entries of each request, in order of location,
     person (NULL first) and place within (location, person).
@@ -158,7 +213,7 @@ def hourly_counts(
 ) -> DataFrame:
     """Count visit starts per (request, location, hour of the start key).
 
-    Returns ``request_id, location_key, hour_of_day, room_bed,
+    Returns ``request_id, date_key, location_key, hour_of_day, room_bed,
     num_of_staff, hours``.
     """
     clock = F.broadcast(
@@ -166,41 +221,41 @@ def hourly_counts(
     )
     timed = visits.join(clock, start_col).filter(F.col("hour_of_day").cast("int") >= 0)
     counter = F.count_distinct(start_col) if count_distinct else F.count(start_col)
-    return timed.groupBy("request_id", "location_key", "hour_of_day").agg(
+    return timed.groupBy("request_id", "date_key", "location_key", "hour_of_day").agg(
         F.max("room_bed").alias("room_bed"),
         counter.alias("num_of_staff"),
         hour_label(F.max("hour_12"), F.max("ampm")).alias("hours"),
     )
 
 
-def empty_hour_rows(
-    requests: DataFrame, visits: DataFrame, dim_time: DataFrame, start_col: str
-) -> DataFrame:
-    """One row per request and hour that has a second no visit starts in.
+def hourly_report_rows(requests: DataFrame, visits: DataFrame, dim_time: DataFrame, start_col: str) -> DataFrame:
+    """Distinct visit starts per request, bed and hour, and a row with a NULL bed and
+    count 0 for each request and hour that has a second no visit starts in.
 
-    Equivalent to left-joining every second of the day to the visits and
-    grouping the unmatched seconds by hour, without the 86,400-row spine:
-    an hour gets a row when its distinct start keys are fewer than its
-    seconds.
+    An hour has such a second when its distinct start keys over all beds are fewer
+    than its seconds, so no row per second is made.
     """
-    hours = F.broadcast(hour_numbers(dim_time))
-    clock = F.broadcast(dim_time.select(F.col("time_key").alias(start_col), "hour_of_day"))
-    starts = (
-        visits.join(clock, start_col)
-        .groupBy("request_id", "hour_of_day")
-        .agg(F.count_distinct(start_col).alias("_taken"))
+    clock = F.broadcast(dim_time.select(F.col("time_key").alias(start_col), "hour_of_day", "hour_12", "ampm"))
+    timed = visits.join(clock, start_col).filter(F.col("hour_of_day").cast("int") >= 0)
+    cells = timed.groupBy("request_id", "date_key", "location_key", "hour_of_day").agg(
+        F.max("room_bed").alias("room_bed"),
+        F.collect_set(start_col).alias("starts"),
+        hour_label(F.max("hour_12"), F.max("ampm")).alias("hours"),
     )
-    per_request = requests.select(
-        "request_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_hour")
-    ).withColumn("hour_of_day", F.lpad(F.col("_hour").cast("string"), 2, "0"))
-    grid = per_request.join(hours, "hour_of_day").join(starts, ["request_id", "hour_of_day"], "left")
-    return grid.filter(F.coalesce(F.col("_taken"), F.lit(0)) < F.col("_seconds")).select(
-        "request_id",
-        F.lit(None).cast("string").alias("room_bed"),
-        F.lit(0).cast("long").alias("num_of_staff"),
-        "hours",
-        "hour_of_day",
+    cell = F.struct("room_bed", F.size("starts").cast("long").alias("num_of_staff"), "hours", "starts")
+    hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda hour: F.lpad(hour.cast("string"), 2, "0"))
+    grid = requests.select("request_id", F.explode(hours).alias("hour_of_day"))
+    grid = grid.join(F.broadcast(hour_numbers(dim_time)), "hour_of_day")
+    counted = cells.select("request_id", "hour_of_day", cell.alias("cell")).unionByName(grid, allowMissingColumns=True)
+    by_hour = counted.groupBy("request_id", "hour_of_day").agg(
+        F.collect_list("cell").alias("cells"), F.max("hours").alias("hours"), F.max("_seconds").alias("_seconds")
     )
+    taken = F.size(F.array_distinct(F.flatten(F.transform("cells", lambda c: c["starts"]))))
+    row = lambda bed, count, hours: F.struct(bed.alias("room_bed"), count.alias("num_of_staff"), hours.alias("hours"))
+    beds = F.transform("cells", lambda c: row(c["room_bed"], c["num_of_staff"], c["hours"]))
+    free = F.array(F.when(taken < F.col("_seconds"), row(F.lit(None).cast("string"), F.lit(0).cast("long"), F.col("hours"))))
+    rows = by_hour.select("request_id", "hour_of_day", F.inline(F.concat(beds, F.array_compact(free))))
+    return rows.select("request_id", *HOURLY_COLUMNS)
 
 
 def sorted_hourly(df: DataFrame) -> DataFrame:
@@ -230,17 +285,12 @@ def hourly_visit_report(
     distinct start keys, so two visits starting in the same second count once.
     """
     beds = request_beds(requests, wh.dim_zone, wh.dim_zone_location, wh.dim_location, split_units)
-    roster = level_roster(requests, wh.dim_service_level, wh.dim_staff_service_level)
-    placed = placed_segments(request_day_fact(wh, requests, date_keys), beds, requests, per_label=True)
-    entries = roster_entries(placed, roster)
+    entries = request_entries(wh, request_day_fact(wh, requests, date_keys), beds, requests)
     if first_rows is not None:
         entries = keep_first_rows(entries, first_rows)
     visits = stitch_entries(entries, gap).filter(F.col("duration") >= min_duration)
     start_col = "start_time_key" if anchor == "first" else "last_start_time_key"
-    visits = visits.select("request_id", "location_key", "room_bed", start_col)
-    bed_rows = hourly_counts(visits, wh.dim_time, start_col)
-    spine = empty_hour_rows(requests, visits, wh.dim_time, start_col)
-    return bed_rows.select("request_id", *HOURLY_COLUMNS).unionByName(spine.select("request_id", *HOURLY_COLUMNS))
+    return hourly_report_rows(requests, visits, wh.dim_time, start_col)
 
 
 def _resolve_as_of(as_of: dt.datetime | str | None) -> dt.datetime:
@@ -328,11 +378,10 @@ def hourly_staff_counts(
     distinct).  Returns ``request_id, hour_of_day, hours, room_bed, num_of_staff``.
     """
     beds = request_beds(requests, wh.dim_zone, wh.dim_zone_location, wh.dim_location, split_units=True)
-    people = staff_roster(requests, wh.dim_service_level, wh.dim_staff_service_level)
-    placed = placed_segments(request_day_fact(wh, requests, date_keys), beds, requests)
-    entries = placed.join(people, ["request_id", "staff_key"]).withColumn("matched_as", F.lit("staff"))
-    visits = stitch_entries(entries, gap, match_role=False).select(
-        "request_id", "location_key", "room_bed", "last_start_time_key"
+    roles = request_roles(requests, wh.dim_service_level, positive_keys=False)
+    entries = request_entries(wh, request_day_fact(wh, requests, date_keys), greatest_labels(beds), requests, roles)
+    visits = stitch_entries(entries.filter(F.col("matched_as") == "staff"), gap, match_role=False).select(
+        "request_id", "date_key", "location_key", "room_bed", "last_start_time_key"
     )
     bed_rows = hourly_counts(visits, wh.dim_time, "last_start_time_key", count_distinct=False)
     bed_rows = bed_rows.select(
@@ -430,10 +479,8 @@ def visit_detail_rows(
     no clock label and are left out.
     """
     beds = request_beds(requests, wh.dim_zone, wh.dim_zone_location, wh.dim_location)
-    roster = named_roster(requests, wh.dim_service_level, wh.dim_staff_service_level, wh.dim_staff)
-    roster = roster.withColumn("entry_name", concat_strict("staff_name", F.lit(" ("), "level_name", F.lit(")")))
-    placed = placed_segments(request_day_fact(wh, requests, date_keys), beds, requests, per_label=not dedupe_matches)
-    entries = roster_entries(placed, roster, carry=["entry_name"])
+    beds = greatest_labels(beds) if dedupe_matches else beds
+    entries = request_entries(wh, request_day_fact(wh, requests, date_keys), beds, requests, named=True)
     if dedupe_matches:
         entries = single_entry_per_segment(entries)
     visits = stitch_entries(
