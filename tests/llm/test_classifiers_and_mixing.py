@@ -192,6 +192,18 @@ def test_drawn_tokens_meet_the_targets(spark):
         assert np.allclose(sums.expected, target, rtol=0.01), margin
 
 
+def test_topics_are_learned_from_all_texts(spark):
+    """Seven rare subjects among many short texts, whose groups must not depend on how the rows are dealt."""
+    rows = [(n, f"common words {n % 7} in every text", "en", "a") for n in range(12_000)]
+    rows += [(20_000 + n, " ".join(f"subject{n // 3}word{k}" for k in range(40)), "en", "a") for n in range(21)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    topics = [{r.doc_id: r.topic for r in mix_chances(docs.repartition(parts)).collect()} for parts in (2, 5)]
+    assert topics[0] == topics[1]
+    rare = [{topics[0][20_000 + 3 * subject + n] for n in range(3)} for subject in range(7)]
+    assert all(len(found) == 1 for found in rare) and len(set.union(*rare)) == 7
+    assert not set.union(*rare) & {topics[0][n] for n in range(12_000)}
+
+
 def test_lines_on_many_sites_go(spark):
     """Site counts around the threshold, a common line on few sites, and copies of a whole document."""
     rows = []

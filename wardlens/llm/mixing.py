@@ -24,8 +24,8 @@ FIRST_PASSES, PASSES, CLOSE = 500, 20, 1e-3
 #: Cells whose chances are broadcast; more are joined by a shuffle.
 MOST_BROADCAST = 500_000
 
-#: Topics, hashed word counts that tell them apart, and documents that they are learned on.
-TOPICS, WORD_GROUPS, FIT_DOCUMENTS = 8, 256, 4000
+#: Topics, hashed word counts that tell them apart, and the whole number that stands for a share of 1 in them.
+TOPICS, WORD_GROUPS, ONE = 8, 256, 65535
 
 
 def _word_shares(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -37,32 +37,76 @@ def _word_shares(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return counts / np.maximum(np.sqrt((counts**2).sum(axis=1, keepdims=True)), 1), words.counts
 
 
-def fit_topics(texts: pa.Array, topics: int = TOPICS, passes: int = 15) -> np.ndarray:
-    """Topic centres: k-means by cosine over the texts' words, from spread-out beginnings."""
-    parts = [_word_shares(block)[0] for block in text_blocks(texts)]
-    shares = np.concatenate(parts) if parts else np.zeros((0, WORD_GROUPS))
-    shares = shares[shares.any(axis=1)]
-    if not len(shares):
-        return np.zeros((1, WORD_GROUPS))
-    centres = shares.mean(axis=0, keepdims=True)
-    while len(centres) < min(topics, len(shares)):
-        centres = np.vstack([centres, shares[np.argmin((shares @ centres.T).max(axis=1))]])
-    for _ in range(passes):
+def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's number of words and its shares of the word groups, 2 bytes each."""
+    for batch in batches:
+        words, tokens = [], [np.zeros(0, int)]
+        for block in text_blocks(batch["text"]):
+            shares, counts = _word_shares(block)
+            words += [row.tobytes() for row in np.rint(shares * ONE).astype(np.uint16)]
+            tokens.append(counts)
+        columns = [*(batch[name] for name in ("doc_id", "source", "lang")), pa.array(np.concatenate(tokens), pa.int64()), pa.array(words, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "lang", "tokens", "words"])
+
+
+def _shares(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["words"].to_pylist()), np.uint16).reshape(-1, WORD_GROUPS).astype(float)
+
+
+def _sum_batches(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The summed shares of the texts nearest to each centre; in whole numbers, so that their order doesn't matter."""
+    sums = np.zeros((len(centres), WORD_GROUPS), np.int64)
+    for batch in batches:
+        shares = _shares(batch)
         nearest = np.argmax(shares @ centres.T, axis=1)
         for topic in np.unique(nearest):
-            middle = shares[nearest == topic].sum(axis=0)
-            centres[topic] = middle / np.sqrt((middle**2).sum())
+            sums[topic] += shares[nearest == topic].sum(axis=0).astype(np.int64)
+    topic, group = np.nonzero(sums)
+    yield pa.RecordBatch.from_arrays([pa.array(topic), pa.array(group), pa.array(sums[topic, group])], ["topic", "word_group", "total"])
+
+
+def _strange_batches(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The text of each batch that is least like any centre."""
+    for batch in batches:
+        if len(batch):
+            alike = np.round((_shares(batch) @ centres.T).max(axis=1) / ONE, 9)
+            least = np.flatnonzero(alike == alike.min())
+            first = min(least, key=lambda row: batch["words"][row].as_py())
+            yield pa.RecordBatch.from_arrays([pa.array([alike[first]]), batch["words"].take(pa.array([first]))], ["alike", "words"])
+
+
+def fit_topics(known: DataFrame, topics: int = TOPICS, passes: int = 15) -> np.ndarray:
+    """Topic centres: k-means by cosine over the words of all texts, from spread-out beginnings.
+
+    The texts stay on the executors; each pass returns one sum for each topic and word group.
+    """
+    texts = known.where("tokens > 0").select("words")
+    count = texts.count()
+
+    def sums(centres: np.ndarray) -> np.ndarray:
+        found = texts.mapInArrow(lambda batches: _sum_batches(batches, centres), "topic long, word_group long, total long")
+        found = found.groupBy("topic", "word_group").agg(F.sum("total").alias("total")).toArrow()
+        total = np.zeros(centres.shape)
+        total[found["topic"].to_numpy(), found["word_group"].to_numpy()] = found["total"].to_numpy()
+        return total
+
+    centres = sums(np.zeros((1, WORD_GROUPS))) / (max(count, 1) * ONE)
+    while len(centres) < min(topics, count):
+        strange = texts.mapInArrow(lambda batches: _strange_batches(batches, centres), "alike double, words binary")
+        centres = np.vstack([centres, _shares(strange.orderBy("alike", "words").limit(1).toArrow()) / ONE])
+    for _ in range(passes if count else 0):
+        total, before = sums(centres), centres
+        length = np.sqrt((total**2).sum(axis=1, keepdims=True))
+        centres = np.where(length > 0, total / np.maximum(length, 1), before)
+        if np.array_equal(centres, before):
+            break
     return centres
 
 
 def _topic_batches(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        topics, tokens = [np.zeros(0, int)], [np.zeros(0, int)]
-        for block in text_blocks(batch["text"]):
-            shares, counts = _word_shares(block)
-            topics.append(np.argmax(shares @ centres.T, axis=1))
-            tokens.append(counts)
-        columns = [*(batch[name] for name in ("doc_id", "source", "lang")), pa.array(np.concatenate(topics), pa.int32()), pa.array(np.concatenate(tokens), pa.int64())]
+        topics = np.argmax(_shares(batch) @ centres.T, axis=1)
+        columns = [*(batch[name] for name in ("doc_id", "source", "lang")), pa.array(topics, pa.int32()), batch["tokens"]]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "lang", "topic", "tokens"])
 
 
@@ -205,11 +249,9 @@ def mix_chances(docs: DataFrame, power: float = 0.8, keep: float = 0.8) -> DataF
     the same.  Other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *(F.col(name).cast("string").alias(name) for name in ("source", "lang", "text")))
-    share = FIT_DOCUMENTS / max(1, rows.count())
-    sample = rows.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < int(share * (1 << 20)) + 1).select("doc_id", "text").toArrow()
-    centres = fit_topics(sample.sort_by("doc_id")["text"].combine_chunks())
-    schema = "doc_id long, source string, lang string, topic int, tokens long"
-    known = cut_lineage(rows.mapInArrow(lambda batches: _topic_batches(batches, centres), schema))
+    words = cut_lineage(rows.mapInArrow(_word_batches, "doc_id long, source string, lang string, tokens long, words binary"))
+    centres = fit_topics(words)
+    known = words.mapInArrow(lambda batches: _topic_batches(batches, centres), "doc_id long, source string, lang string, topic int, tokens long")
     key = lambda name: F.coalesce(F.concat(F.lit("="), name), F.lit("")).alias(f"{name}_key")
     known = known.select("*", key("source"), key("lang"))
     chances = _cell_chances(known, power, keep)
