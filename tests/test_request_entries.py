@@ -61,13 +61,14 @@ def test_entries_are_those_of_the_listed_rosters(case, named):
     assert {key[2] for key in found} == {"staff", "role"}
 
 
-def test_matched_segments_are_stitched_where_they_were_joined(spark, case):
+@pytest.mark.parametrize("report", [reports.visit_detail_rows, reports.hourly_visit_report, reports.hourly_staff_counts])
+def test_matched_segments_are_stitched_where_they_were_joined(spark, case, report):
     """Matches grow with requests times segments, so they must not be shuffled on their way to the visits."""
     wh, requests = case
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = reports.visit_detail_rows(wh, requests)._jdf.queryExecution().executedPlan().toString()
+        plan = report(wh, requests)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     steps = [line.strip(" :+-") for line in plan.splitlines()]
