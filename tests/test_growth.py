@@ -22,6 +22,12 @@ def plan_of(df):
 ROWS = [segment(1, 1, "08:00:00", 60), segment(2, 1, "08:00:30", 60, staff=12), segment(3, 1, "08:30:00", 60, staff=12)]
 
 
+def test_overlaps_are_counted_in_one_pass(spark):
+    counts = O.overlap_counts(O.presence_intervals(fact(spark, ROWS), unit="second"), unit="second")
+    assert plan_of(counts).count("Scan ") == 1
+    assert [tuple(row) for row in counts.collect()] == [(1, 1)]
+
+
 def test_more_requests_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     wh = build_warehouse(spark, str(tmp_path), ROWS)
     beds = spark.createDataFrame([(n, 20131120, 1, "R1-1") for n in range(100)], "request_id long, date_key int, location_key long, room_bed string")

@@ -12,27 +12,27 @@ Two strategies, both without a nested-loop join:
   interval is exploded into the fixed time buckets it covers, and each right
   interval joins on (location, bucket of its start).  Each pair meets in
   exactly one bucket, and a busy location is spread over many join keys.
-* :func:`overlap_counts` counts the pairs *without listing them*.  Since
-  ``end = start + duration`` in whole units, the condition becomes
-  ``a.start <= b.start``, ``unit(a.end) >= unit(b.start) + more_than + 1``
-  and ``duration(b) > more_than``; pairs from earlier units are counted with
-  a difference array over unit indexes, pairs within one unit with a running
-  count over start times.  Same-person pairs are removed by inclusion and
+* :func:`overlap_counts` counts the pairs *without listing them*.  Both stays
+  of a pair are longer than ``more_than`` units, since ``end = start + duration``
+  in whole units.  So b pairs with as many stays as have begun by its start,
+  less those that end fewer than ``more_than + 1`` units after it: a running sum
+  over two events per stay.  Same-person pairs are removed by inclusion and
   exclusion over (person) and (person, role) subsets.  Every step is an
-  aggregate or a window over pre-aggregated rows, so the cost is linear in
+  aggregate or a window over events added up by time, so the cost is linear in
   the stays even where the number of pairs is nearly quadratic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import add_duration, boundary_diff, earlier_of, epoch_micros
 
 UNIT_MICROS = {"hour": 3_600_000_000, "second": 1_000_000}
+PERSON_ROLE = ("location_key", "staff_key", "service_level_key")
+
+BUCKET_SECONDS = 3600
 
 
 def presence_intervals(fact: DataFrame, unit: str = "hour", min_duration: int = 2) -> DataFrame:
@@ -62,7 +62,7 @@ def overlap_pairs(
     intervals: DataFrame,
     unit: str = "second",
     more_than: int = 2,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """The ordered overlapping pairs, with both stays and the overlap span.
 
@@ -113,58 +113,19 @@ def overlap_pairs(
     )
 
 
-def _unit_rows(intervals: DataFrame, unit: str) -> DataFrame:
-    """Unit index of each start (``_u``), the exact start, and the length in
-    whole units (``end = start + duration`` units, so the end's unit index is
-    ``_u + _dur``)."""
+def _presence_changes(intervals: DataFrame, unit: str, more_than: int) -> DataFrame:
+    """Two rows per stay: ``at`` its start and its end, the ``change`` in the number of
+    stays that a stay beginning then pairs with, and whether one has ``begun``."""
     step = F.lit(UNIT_MICROS[unit])
-    return intervals.select(
-        "location_key",
-        "staff_key",
-        "service_level_key",
-        F.floor(epoch_micros("event_time") / step).alias("_u"),
-        epoch_micros("event_time").alias("_start"),
-        boundary_diff("event_time", "end_time", unit).cast("long").alias("_dur"),
-    )
-
-
-def _dominance_pairs(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
-    """Per ``keys`` group: ordered pairs (a, b), self-pairs included, with
-    ``a.start <= b.start``, ``unit(a.end) > unit(b.start) + more_than`` and
-    ``duration(b) > more_than``.  Returns ``keys + [_pairs]``.
-    """
-    reach = more_than + 1
-    keys = list(keys)
-    # Pairs where a starts in an earlier unit: a covers the b-units
-    # u in [u_a + 1, u_a + dur_a - reach]; count coverage with +1/-1 events.
-    covering = rows.filter(F.col("_dur") > reach)
-    events = covering.select(*keys, (F.col("_u") + 1).alias("_h"), F.lit(1).alias("_delta")).unionByName(
-        covering.select(*keys, (F.col("_u") + F.col("_dur") - reach + 1).alias("_h"), F.lit(-1).alias("_delta"))
-    )
-    qualifying = rows.filter(F.col("_dur") > more_than)
-    b_points = qualifying.select(*keys, F.col("_u").alias("_h"), F.lit(0).alias("_delta"))
-    series = (
-        events.unionByName(b_points)
-        .groupBy(*keys, "_h")
-        .agg(F.sum("_delta").alias("_delta"))
-    )
-    w = Window.partitionBy(*keys).orderBy("_h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    coverage = series.withColumn("_cover", F.sum("_delta").over(w)).select(*keys, "_h", "_cover")
-    b_counts = qualifying.groupBy(*keys, F.col("_u").alias("_h")).agg(F.count(F.lit(1)).alias("_nb"))
-    cross = (
-        b_counts.join(coverage, [*keys, "_h"])
-        .groupBy(*keys)
-        .agg(F.sum(F.col("_nb") * F.col("_cover")).alias("_pairs"))
-    )
-    # Pairs within one unit: both qualify; a.start <= b.start, ties both ways.
-    ticks = qualifying.groupBy(*keys, "_u", "_start").agg(F.count(F.lit(1)).alias("_n"))
-    wu = Window.partitionBy(*keys, "_u").orderBy("_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    same = (
-        ticks.withColumn("_upto", F.sum("_n").over(wu))
-        .groupBy(*keys)
-        .agg(F.sum(F.col("_n") * F.col("_upto")).alias("_pairs"))
-    )
-    return cross.unionByName(same).groupBy(*keys).agg(F.sum("_pairs").alias("_pairs"))
+    length = boundary_diff("event_time", "end_time", unit).cast("long")
+    start = epoch_micros("event_time")
+    long_enough = intervals.filter(F.col("location_key").isNotNull() & (length > more_than))
+    stays = long_enough.select(
+        *PERSON_ROLE, start.alias("_start"), ((F.floor(start / step) + length - more_than) * step).alias("_until")
+    ).repartition("location_key", "staff_key")
+    begins = F.struct(F.col("_start").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("begun"))
+    leaves = F.struct(F.col("_until").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("begun"))
+    return stays.select(*PERSON_ROLE, F.inline(F.array(begins, leaves)))
 
 
 def overlap_counts(intervals: DataFrame, unit: str = "hour", more_than: int = 2) -> DataFrame:
@@ -173,24 +134,25 @@ def overlap_counts(intervals: DataFrame, unit: str = "hour", more_than: int = 2)
     ``intervals`` come from :func:`presence_intervals` with the same ``unit``.
     Returns ``n_overlaps, location_key`` for locations with a pair.
     """
-    rows = _unit_rows(intervals, unit)
-    all_pairs = _dominance_pairs(rows, ["location_key"], more_than)
-    same_person = _dominance_pairs(rows, ["location_key", "staff_key"], more_than)
-    with_role = rows.filter(F.col("service_level_key").isNotNull())
-    same_person_roles = _dominance_pairs(with_role, ["location_key", "staff_key"], more_than)
-    same_role = _dominance_pairs(with_role, ["location_key", "staff_key", "service_level_key"], more_than)
-    excluded = (
-        same_person.select("location_key", F.col("_pairs").alias("_x"))
-        .unionByName(same_person_roles.select("location_key", (-F.col("_pairs")).alias("_x")))
-        .unionByName(same_role.select("location_key", F.col("_pairs").alias("_x")))
+    changes = _presence_changes(intervals, unit, more_than)
+    person = Window.partitionBy("location_key", "staff_key").orderBy("at")
+    has_role = F.col("service_level_key").isNotNull()
+    same_person = F.sum("change").over(person)
+    same_person_roles = F.sum(F.when(has_role, F.col("change"))).over(person)
+    same_role = F.sum("change").over(Window.partitionBy(*PERSON_ROLE).orderBy("at"))
+    excluded = same_person - F.when(has_role, same_person_roles - same_role).otherwise(0)
+    moments = (
+        changes.withColumn("excluded", F.col("begun") * excluded)
+        .groupBy("location_key", "at")
+        .agg(*[F.sum(c).alias(c) for c in ("change", "begun", "excluded")])
+    )
+    present = F.sum("change").over(Window.partitionBy("location_key").orderBy("at"))
+    counted = (
+        moments.withColumn("pairs", F.col("begun") * present - F.col("excluded"))
         .groupBy("location_key")
-        .agg(F.sum("_x").alias("_excluded"))
-    )
-    counted = all_pairs.join(excluded, "location_key", "left").select(
-        (F.col("_pairs") - F.coalesce(F.col("_excluded"), F.lit(0))).cast("long").alias("n_overlaps"),
-        "location_key",
+        .agg(F.sum("pairs").alias("n_overlaps"))
     )
-    return counted.filter(F.col("n_overlaps") > 0)
+    return counted.filter(F.col("n_overlaps") > 0).select("n_overlaps", "location_key")
 
 
 def stay_spans(fact: DataFrame) -> DataFrame:
@@ -204,7 +166,7 @@ def stay_spans(fact: DataFrame) -> DataFrame:
     )
 
 
-def staff_copresence(fact: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def staff_copresence(fact: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Total time each unordered pair of staff shared a location.
 
     Both stays are exploded into the buckets they cover and joined on
