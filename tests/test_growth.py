@@ -28,6 +28,13 @@ def test_overlaps_are_counted_in_one_pass(spark):
     assert [tuple(row) for row in counts.collect()] == [(1, 1)]
 
 
+def test_a_long_gap_keeps_stays_from_being_compared(spark):
+    """Stays half an hour apart share no bucket."""
+    assert O.BUCKET_SECONDS < 1800
+    pairs = O.overlap_pairs(O.presence_intervals(fact(spark, ROWS), unit="second"), unit="second")
+    assert [(row.fact_key_a, row.fact_key_b, row.overlap_seconds) for row in pairs.collect()] == [(1, 2, 30)]
+
+
 def test_more_requests_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     wh = build_warehouse(spark, str(tmp_path), ROWS)
     beds = spark.createDataFrame([(n, 20131120, 1, "R1-1") for n in range(100)], "request_id long, date_key int, location_key long, room_bed string")

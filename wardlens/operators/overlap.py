@@ -32,7 +32,8 @@ from wardlens.functions.columns import add_duration, boundary_diff, earlier_of,
 UNIT_MICROS = {"hour": 3_600_000_000, "second": 1_000_000}
 PERSON_ROLE = ("location_key", "staff_key", "service_level_key")
 
-BUCKET_SECONDS = 3600
+# Most stays last a minute or two.  In longer buckets a busy room compares mostly stays that never met.
+BUCKET_SECONDS = 120
 
 
 def presence_intervals(fact: DataFrame, unit: str = "hour", min_duration: int = 2) -> DataFrame:
