@@ -35,6 +35,18 @@ def test_a_long_gap_keeps_stays_from_being_compared(spark):
     assert [(row.fact_key_a, row.fact_key_b, row.overlap_seconds) for row in pairs.collect()] == [(1, 2, 30)]
 
 
+def test_stays_are_not_shuffled_by_person(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pieces = exposure.stay_pieces(fact(spark, ROWS))
+        exposed = spark.createDataFrame([(11, dt.datetime(2013, 11, 20))], "staff_key long, exposed_at timestamp_ntz")
+        plan = plan_of(exposure.first_meetings(pieces, exposed))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+
+
 def test_more_requests_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     wh = build_warehouse(spark, str(tmp_path), ROWS)
     beds = spark.createDataFrame([(n, 20131120, 1, "R1-1") for n in range(100)], "request_id long, date_key int, location_key long, room_bed string")

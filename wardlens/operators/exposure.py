@@ -49,10 +49,11 @@ def first_meetings(pieces: DataFrame, exposed: DataFrame) -> DataFrame:
     meets themself, but never before they are exposed.
     """
     start = F.greatest("from_time", "exposed_at")
-    marked = pieces.join(exposed, "staff_key", "left").withColumn("spreads_from", F.when(F.col("exposed_at") < F.col("to_time"), start))
+    marked = pieces.join(F.broadcast(exposed), "staff_key", "left").withColumn("spreads_from", F.when(F.col("exposed_at") < F.col("to_time"), start))
     stay = F.struct(F.col("from_time").alias("at"), F.lit(1).alias("is_stay"))
     spread = F.struct(F.col("spreads_from").alias("at"), F.lit(0).alias("is_stay"))
-    events = marked.select("staff_key", *PLACE, "to_time", F.explode(F.array_compact(F.array(stay, F.when(F.col("spreads_from").isNotNull(), spread)))).alias("event"))
+    # Dealt out by place before each stay becomes two events.
+    events = marked.repartition(*PLACE).select("staff_key", *PLACE, "to_time", F.explode(F.array_compact(F.array(stay, F.when(F.col("spreads_from").isNotNull(), spread)))).alias("event"))
     events = events.select("staff_key", *PLACE, "to_time", "event.*")
     spreading = F.col("is_stay") == 0
     so_far = Window.partitionBy(*PLACE).orderBy("at", "is_stay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -85,7 +86,7 @@ def trace_exposure(fact: DataFrame, staff_key: int, since: dt.datetime) -> DataF
     """
     pieces = cut_lineage(stay_pieces(fact, since))
     exposed = exposure_times(pieces, staff_key, since)
-    there = pieces.join(exposed, "staff_key")
+    there = pieces.join(F.broadcast(exposed), "staff_key")
     arrived = there.where("exposed_at >= from_time AND exposed_at < to_time").select("staff_key", *PLACE, F.col("exposed_at").alias("moment"))
     sources = there.select(F.col("staff_key").alias("source"), *PLACE, "from_time", "to_time", "exposed_at")
     links = arrived.join(sources, list(PLACE)).where("source != staff_key AND exposed_at <= moment AND from_time <= moment AND moment < to_time")
