@@ -22,6 +22,11 @@ def plan_of(df):
 ROWS = [segment(1, 1, "08:00:00", 60), segment(2, 1, "08:00:30", 60, staff=12), segment(3, 1, "08:30:00", 60, staff=12)]
 
 
+def test_versions_are_compared_after_one_shuffle(spark):
+    plan = plan_of(latest_versions(fact(spark, ROWS)))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
 def test_overlaps_are_counted_in_one_pass(spark):
     counts = O.overlap_counts(O.presence_intervals(fact(spark, ROWS), unit="second"), unit="second")
     assert plan_of(counts).count("Scan ") == 1
