@@ -52,6 +52,13 @@ def test_stays_are_not_shuffled_by_person(spark):
     assert "SortMergeJoin" not in plan
 
 
+def test_repeated_delivery_restates_nothing(spark, tmp_path):
+    current = maintain.current_table(spark, str(tmp_path))
+    assert maintain.merge_into_current(fact(spark, ROWS), 0, current) == [20131120]
+    assert maintain.merge_into_current(fact(spark, ROWS), 1, current) == []
+    assert current.read().count() == len(ROWS)
+
+
 def test_more_requests_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     wh = build_warehouse(spark, str(tmp_path), ROWS)
     beds = spark.createDataFrame([(n, 20131120, 1, "R1-1") for n in range(100)], "request_id long, date_key int, location_key long, room_bed string")

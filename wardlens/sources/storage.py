@@ -79,3 +79,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     stored = df.checkpoint(eager=True)
     df.sparkSession.sparkContext._jvm.System.gc()
     return stored
+
+
+def store_rows(df: DataFrame) -> DataFrame:
+    """:func:`cut_lineage` into a compressed table, whose size joins know beforehand."""
+    spark = df.sparkSession
+    path = new_output_path(spark, "steps")
+    df.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)

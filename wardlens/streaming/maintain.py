@@ -31,7 +31,7 @@ from wardlens.plans.analytics import hourly_start_counts, qualifying_visits
 from wardlens.plans.reports import attributed
 from wardlens.sources.day_table import DayTable
 from wardlens.sources.schemas import FACT_ACTIVITY, FACT_COLUMNS
-from wardlens.sources.storage import cut_lineage
+from wardlens.sources.storage import store_rows
 
 
 def fact_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -56,17 +56,16 @@ def current_table(spark: SparkSession, work_dir: str) -> DayTable:
 def merge_into_current(batch: DataFrame, batch_id: int, current: DayTable) -> list[int]:
     """Merge a batch of raw rows into the current-fact table.
 
-    Returns the days whose content may have changed: those of the batch's keys
-    before and after it.  Only the batch's keys are looked up in the table.
+    Returns the days whose content changed.  The batch is compared with the keys and
+    versions of the table alone, and whole rows are read of the changed days only.
     """
-    incoming = cut_lineage(latest_versions(batch.select(*FACT_COLUMNS)))
-    keys = incoming.select("fact_key")
-    stored = current.read(before=batch_id)
-    previous = cut_lineage(stored.join(keys, "fact_key", "left_semi"))
-    merged = latest_versions(previous.unionByName(incoming))
-    touched = _days(previous.select("date_key").unionByName(incoming.select("date_key")))
-    kept = current.read(touched, before=batch_id).join(keys, "fact_key", "left_anti")
-    current.restate(batch_id, touched, kept.unionByName(merged))
+    stored = current.read(before=batch_id).select("fact_key", F.col("loaded_at").alias("stored_at"), F.col("date_key").alias("stored_day"))
+    compared = latest_versions(batch.select(*FACT_COLUMNS)).join(stored, "fact_key", "left")
+    newer = store_rows(compared.where("stored_at IS NULL OR loaded_at > stored_at"))
+    replaced = store_rows(newer.where("stored_at IS NOT NULL").select("fact_key", F.col("stored_day").alias("date_key")))
+    touched = _days(newer.select("date_key").unionByName(replaced.select("date_key")))
+    kept = current.read(touched, before=batch_id).join(replaced.select("fact_key"), "fact_key", "left_anti")
+    current.restate(batch_id, touched, kept.unionByName(newer.select(*FACT_COLUMNS)))
     return touched
 
 
