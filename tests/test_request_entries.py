@@ -77,6 +77,17 @@ def test_matched_segments_are_stitched_where_they_were_joined(spark, case, repor
     assert not [step for step in steps[window:joined] if step.startswith("Exchange")]
 
 
+@pytest.mark.parametrize("report", [reports.visit_detail_rows, reports.hourly_visit_report, reports.hourly_staff_counts])
+def test_a_busy_bed_is_shared_out_among_tasks(case, monkeypatch, report):
+    wh, requests = case
+    expected = spark_bag(report(wh, requests))
+    monkeypatch.setattr(reports, "MATCHES_PER_TASK", 40)
+    assert spark_bag(report(wh, requests)) == expected
+    beds = request_beds(requests, wh.dim_zone, wh.dim_zone_location, wh.dim_location)
+    entries = reports.request_entries(wh, wh.current_fact, beds, requests, tasks=4)
+    assert entries.select("location_key", "share").distinct().count() > 2
+
+
 def test_hour_rows_count_starts_of_all_beds_once(spark, case):
     """An hour whose every second has a start, over two beds, gets no empty row; one with a free second does."""
     wh, requests = case

@@ -32,6 +32,7 @@ from wardlens.operators.dimensions import (
 )
 from wardlens.operators.stitching import collapse_visits, mark_visits
 from wardlens.sources.schemas import HOURLY_STAFF_RESULT
+from wardlens.sources.storage import cut_lineage
 from wardlens.sources.warehouse import Warehouse
 
 REQUEST_GROUP = ("request_id", "date_key", "location_key", "staff_key")
@@ -41,6 +42,9 @@ DETAIL_COLUMNS = ["room_bed", "start_time", "name", "time_in_room"]
 # Pairs of a request and a segment on its beds that one task may compare; it sorts those that match.
 MATCHES_PER_TASK = 2_000_000
 
+# A day of a bed with more pairs than this share of a task's is split, so that tasks get about as many each.
+SHARES_PER_TASK = 8
+
 
 # --------------------------------------------------------------------------
 # Inputs of a report run
@@ -58,18 +62,48 @@ def request_day_fact(wh: Warehouse, requests: DataFrame, date_keys: Sequence[int
     return wh.current_fact
 
 
+def place_pairs(wh: Warehouse, beds: DataFrame) -> DataFrame:
+    """The ``pairs`` of a request and a segment on each day and bed of a request log."""
+    place = ["date_key", "location_key"]
+    segments = wh.raw_fact.groupBy(*place).agg(F.count(F.lit(1)).alias("_segments"))
+    asked = beds.groupBy(*place).agg(F.count(F.lit(1)).alias("_asked"))
+    return segments.join(asked, place).select(*place, (F.col("_segments") * F.col("_asked")).alias("pairs"))
+
+
 def match_tasks(wh: Warehouse, beds: DataFrame) -> int:
     """Over how many tasks the segments and ``beds`` of a request log must be dealt, by day and bed.
 
     Their number of pairs grows with the product of both, which the size of neither shows.
     """
-    place = ["date_key", "location_key"]
-    segments = wh.raw_fact.groupBy(*place).agg(F.count(F.lit(1)).alias("_segments"))
-    asked = beds.groupBy(*place).agg(F.count(F.lit(1)).alias("_asked"))
-    pairs = segments.join(asked, place).agg(F.sum(F.col("_segments") * F.col("_asked"))).first()[0] or 0
+    pairs = place_pairs(wh, beds).agg(F.sum("pairs")).first()[0] or 0
     return max(pairs // MATCHES_PER_TASK + 1, int(wh.spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def share_out(wh: Warehouse, beds: DataFrame, segments: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the ``share`` of their day and bed in which they meet, if a busy bed has too many pairs for one task.
+
+    Identified people are dealt to the shares, and every request goes to all of these.  Badges without
+    a person have one key, so their segments go to further shares instead, to which requests are dealt.
+    A request thus meets all segments of a person in one share, where they are stitched.
+    """
+    place = ["date_key", "location_key"]
+    shares = F.ceil(F.col("pairs") * SHARES_PER_TASK / MATCHES_PER_TASK).cast("int")
+    crowded = cut_lineage(place_pairs(wh, beds).select(*place, shares.alias("_shares")).where("_shares > 1"))
+    if crowded.isEmpty():
+        return segments, wanted
+    people, badges = F.col("_shares"), F.ceil(F.sqrt("_shares")).cast("int")
+    whole = F.array(F.lit(0))
+    by_person = F.array(F.pmod(F.hash("staff_key"), people))
+    of_segment = F.when(F.col("staff_key") > 0, by_person).otherwise(F.sequence(people, people + badges - 1))
+    of_request = F.concat(F.sequence(F.lit(0), people - 1), F.array(people + F.pmod(F.hash("request_id"), badges)))
+
+    def dealt(side: DataFrame, shares: Column) -> DataFrame:
+        known = side.join(F.broadcast(crowded), place, "left")
+        return known.withColumn("share", F.explode(F.when(people.isNull(), whole).otherwise(shares))).drop("_shares")
+
+    return dealt(segments, of_segment), dealt(wanted, of_request)
+
+
 def placed_segments(day_fact: DataFrame, beds: DataFrame, requests: DataFrame) -> DataFrame:
     """Positive-duration segments on a request's beds and day.
 
@@ -138,9 +172,12 @@ def request_entries(
         "fact_key", "date_key", "location_key", "staff_key", "service_level_key", "time_key", "in_room_duration", "complete", *carry
     )
     segs = segs.join(held_roles(wh.dim_staff_service_level, wh.dim_staff if named else None), "staff_key", "left")
+    place = ["date_key", "location_key"]
     if tasks is not None:
-        segs, wanted = (side.repartition(tasks, "date_key", "location_key") for side in (segs, wanted))
-    placed = segs.join(wanted, ["date_key", "location_key"]).filter(~F.col("_completed_only") | F.coalesce("complete", F.lit(False)))
+        segs, wanted = share_out(wh, beds, segs, wanted)
+        place += [column for column in segs.columns if column == "share"]
+        segs, wanted = (side.repartition(tasks, *place) for side in (segs, wanted))
+    placed = segs.join(wanted, place).filter(~F.col("_completed_only") | F.coalesce("complete", F.lit(False)))
 
     def asked_for(held: Column) -> Column:
         in_force = (held["first"] <= F.col("as_of")) & (F.col("as_of") <= held["last"])
@@ -198,10 +235,11 @@ def stitch_entries(
     extra_aggs: Sequence[Column] = (),
     tiebreak: Sequence[str] = ("matched_as",),
 ) -> DataFrame:
-    """Stitch roster entries per (request, day, location, person)."""
-    marked = mark_visits(entries, gap, REQUEST_GROUP, match_role, tiebreak)
+    """Stitch roster entries per (request, day, location, person), where :func:`share_out` let them meet."""
+    group = [*REQUEST_GROUP, *(column for column in entries.columns if column == "share")]
+    marked = mark_visits(entries, gap, group, match_role, tiebreak)
     aggs = [F.max("room_bed").alias("room_bed"), *extra_aggs]
-    return collapse_visits(marked, REQUEST_GROUP, aggs)
+    return collapse_visits(marked, group, aggs)
 
 
 # --------------------------------------------------------------------------
