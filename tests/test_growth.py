@@ -33,6 +33,14 @@ def test_overlaps_are_counted_in_one_pass(spark):
     assert [tuple(row) for row in counts.collect()] == [(1, 1)]
 
 
+def test_stays_of_earlier_days_are_counted_in_tasks_of_one_day(spark):
+    """A busy location is shared out by day, and a stay of 60 hours still pairs with one that starts two days later."""
+    later = segment(4, 1, "09:00:00", 60, staff=13, day=dt.date(2013, 11, 22))
+    counts = O.overlap_counts(O.presence_intervals(fact(spark, [*ROWS, later])), unit="hour")
+    assert ", day#" in plan_of(counts)
+    assert [tuple(row) for row in counts.collect()] == [(5, 1)]
+
+
 def test_a_long_gap_keeps_stays_from_being_compared(spark):
     """Stays half an hour apart share no bucket."""
     assert O.BUCKET_SECONDS < 1800

@@ -17,9 +17,10 @@ Two strategies, both without a nested-loop join:
   in whole units.  So b pairs with as many stays as have begun by its start,
   less those that end fewer than ``more_than + 1`` units after it: a running sum
   over two events per stay.  Same-person pairs are removed by inclusion and
-  exclusion over (person) and (person, role) subsets.  Every step is an
-  aggregate or a window over events added up by time, so the cost is linear in
-  the stays even where the number of pairs is nearly quadratic.
+  exclusion over (person) and (person, role) subsets.  The sum runs within each
+  day, and a day's stays also pair with those still there from earlier days, so
+  a busy location is shared out by day.  The cost is linear in the stays even
+  where the number of pairs is nearly quadratic.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.columns import add_duration, boundary_diff, earlier_of, epoch_micros
 
 UNIT_MICROS = {"hour": 3_600_000_000, "second": 1_000_000}
+DAY_MICROS = 86_400_000_000
 PERSON_ROLE = ("location_key", "staff_key", "service_level_key")
 
 # Most stays last a minute or two.  In longer buckets a busy room compares mostly stays that never met.
@@ -142,14 +144,19 @@ def overlap_counts(intervals: DataFrame, unit: str = "hour", more_than: int = 2)
     same_person_roles = F.sum(F.when(has_role, F.col("change"))).over(person)
     same_role = F.sum("change").over(Window.partitionBy(*PERSON_ROLE).orderBy("at"))
     excluded = same_person - F.when(has_role, same_person_roles - same_role).otherwise(0)
-    moments = (
-        changes.withColumn("excluded", F.col("begun") * excluded)
-        .groupBy("location_key", "at")
-        .agg(*[F.sum(c).alias(c) for c in ("change", "begun", "excluded")])
+    day = F.floor(F.col("at") / DAY_MICROS)
+    moments = changes.select("location_key", "at", "change", "begun", (F.col("begun") * excluded).alias("excluded"), day.alias("day"))
+    moments = moments.repartition("location_key", "day")
+    present = F.sum("change").over(Window.partitionBy("location_key", "day").orderBy("at"))
+    days = (
+        moments.withColumn("pairs", F.col("begun") * present - F.col("excluded"))
+        .groupBy("location_key", "day")
+        .agg(*[F.sum(c).alias(c) for c in ("pairs", "begun", "change")])
     )
-    present = F.sum("change").over(Window.partitionBy("location_key").orderBy("at"))
+    earlier = Window.partitionBy("location_key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    staying = F.coalesce(F.sum("change").over(earlier), F.lit(0))
     counted = (
-        moments.withColumn("pairs", F.col("begun") * present - F.col("excluded"))
+        days.withColumn("pairs", F.col("pairs") + F.col("begun") * staying)
         .groupBy("location_key")
         .agg(F.sum("pairs").alias("n_overlaps"))
     )
