@@ -67,6 +67,20 @@ def test_repeated_delivery_restates_nothing(spark, tmp_path):
     assert current.read().count() == len(ROWS)
 
 
+LATE = [segment(4, 1, "08:02:00", 300, staff=12)]
+
+
+def test_a_late_row_leaves_its_day_as_stored(spark, tmp_path):
+    """The row is stored alone, and its key's older version is found in the day that it leaves."""
+    current = maintain.current_table(spark, str(tmp_path))
+    maintain.merge_into_current(fact(spark, ROWS), 0, current)
+    moved = segment(1, 1, "08:00:00", 60, day=dt.date(2013, 11, 21), loaded=dt.datetime(2013, 12, 1))
+    assert maintain.merge_into_current(fact(spark, [*LATE, moved]), 1, current) == [20131120, 20131121]
+    stored = [row.fact_key for row in spark.read.option("recursiveFileLookup", "true").parquet(f"{current.path}/added").collect()]
+    assert sorted(stored) == [1, 1, 2, 3, 4]
+    assert sorted((row.date_key, row.fact_key) for row in current.read().collect()) == [(20131120, 2), (20131120, 3), (20131120, 4), (20131121, 1)]
+
+
 def test_more_requests_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     wh = build_warehouse(spark, str(tmp_path), ROWS)
     beds = spark.createDataFrame([(n, 20131120, 1, "R1-1") for n in range(100)], "request_id long, date_key int, location_key long, room_bed string")
