@@ -6,6 +6,7 @@ from tests.warehouse_builder import build_warehouse, segment
 from wardlens.operators import exposure
 from wardlens.operators import overlap as O
 from wardlens.operators.current import latest_versions
+from wardlens.operators.stitching import stitch_visits
 from wardlens.plans import reports
 from wardlens.sources.schemas import TABLES
 from wardlens.streaming import maintain
@@ -81,6 +82,17 @@ def test_a_late_row_leaves_its_day_as_stored(spark, tmp_path):
     assert sorted((row.date_key, row.fact_key) for row in current.read().collect()) == [(20131120, 2), (20131120, 3), (20131120, 4), (20131121, 1)]
 
 
+def test_a_late_row_restates_only_its_persons_visits(spark, tmp_path):
+    current = maintain.current_table(spark, str(tmp_path))
+    visits = maintain._visit_table(current, str(tmp_path))
+    for number, rows in enumerate([ROWS, LATE]):
+        maintain.merge_into_current(fact(spark, rows), number, current)
+        maintain.restate_visits(number, current, visits)
+    added, removed = visits.changes(1)
+    assert {row.staff_key for row in added.unionByName(removed).collect()} == {12}
+    assert sorted(map(tuple, visits.read().collect()), key=str) == sorted(map(tuple, stitch_visits(current.read()).collect()), key=str)
+
+
 def test_more_requests_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     wh = build_warehouse(spark, str(tmp_path), ROWS)
     beds = spark.createDataFrame([(n, 20131120, 1, "R1-1") for n in range(100)], "request_id long, date_key int, location_key long, room_bed string")
