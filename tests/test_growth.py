@@ -93,6 +93,23 @@ def test_a_late_row_restates_only_its_persons_visits(spark, tmp_path):
     assert sorted(map(tuple, visits.read().collect()), key=str) == sorted(map(tuple, stitch_visits(current.read()).collect()), key=str)
 
 
+def test_counts_follow_changes_of_late_rows(spark, tmp_path):
+    """A correction takes away the only long visit of an hour, and a late row brings one."""
+    path = str(tmp_path)
+    shorter = segment(1, 1, "08:00:00", 5, loaded=dt.datetime(2013, 12, 1))
+    files = [[segment(1, 1, "08:00:00", 200), segment(2, 1, "10:00:00", 200)], [shorter, segment(3, 2, "09:00:00", 200)]]
+    dim_time = build_warehouse(spark, f"{path}/wh", ROWS).dim_time
+    for rows in files:
+        fact(spark, rows).coalesce(1).write.mode("append").parquet(f"{path}/landing")
+    stream = maintain.fact_stream(spark, f"{path}/landing")
+    hours = maintain.hourly_bed_counts(stream, dim_time, f"{path}/hours").collect()
+    assert sorted((row.location_key, row.hour_of_day, row.num_of_staff) for row in hours) == [(1, 10, 1), (2, 9, 1)]
+    busy = maintain.busy_locations(stream, f"{path}/busy", more_than=0).collect()
+    assert sorted(map(tuple, busy)) == [(1, 2), (2, 1)]
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{path}/busy/busy_by_day/added")
+    assert stored.agg({"n_events": "sum"}).first()[0] == 3 and stored.count() == 2
+
+
 def test_more_requests_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     wh = build_warehouse(spark, str(tmp_path), ROWS)
     beds = spark.createDataFrame([(n, 20131120, 1, "R1-1") for n in range(100)], "request_id long, date_key int, location_key long, room_bed string")
